@@ -33,8 +33,8 @@ def epoch_from_file_name(file_name: Column) -> Column:
     fraction = F.regexp_extract(file_name, FILE_EPOCH_PATTERN, 2)
     micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
     total = F.try_add(
-        F.try_multiply(F.try_cast(seconds, "bigint"), F.lit(1_000_000)),
-        F.try_cast(micros, "bigint"),
+        F.try_multiply(seconds.try_cast("bigint"), F.lit(1_000_000)),
+        micros.try_cast("bigint"),
     )
     return F.when(seconds != "", F.timestamp_micros(total))
 

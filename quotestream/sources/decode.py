@@ -175,10 +175,16 @@ def decode_quotes(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    decoded = decode_elements(lines, clock=clock, fields=fields, price_type=price_type, keep=keep)
+    where = [c for c in ("file_name", "line_no") if c in lines.columns and c not in keep]
+    carried = [*keep, *where] if on_error == "fail" else list(keep)
+    decoded = decode_elements(lines, clock=clock, fields=fields, price_type=price_type, keep=carried)
     reason = F.col("reason")
     if on_error == "fail":
-        problem = F.concat(F.lit("invalid feed input: "), reason)
+        place = [F.lit(" at "), F.coalesce(F.col("file_name"), F.lit("?"))] if "file_name" in carried else []
+        if "line_no" in carried:
+            place += [F.lit(" line "), F.col("line_no").cast("string")]
+        place += [F.lit(" element "), F.coalesce(F.col("element_no").cast("string"), F.lit("-"))]
+        problem = F.concat(F.lit("invalid feed input: "), reason, *place)
         decoded = decoded.where(F.coalesce(F.when(reason.isNotNull(), F.raise_error(problem)), F.lit(True)))
     else:
         decoded = decoded.where(reason.isNull())
