@@ -153,7 +153,10 @@ def decode_elements(
         volume_checks = element_checks + [field_check("volume")] + clock_checks
         out = out.withColumn("volume_reason", reason_of(volume_checks))
         columns.append("volume_reason")
-    return out.select(*columns)
+    # Each decoded row passes through a one-element generator.  Without it the
+    # optimizer inlines every VARIANT lookup into the validity filter as well as
+    # the projection after it, and decoding runs several times per element.
+    return out.select(F.inline(F.array(F.struct(*columns))))
 
 
 def decode_quotes(
