@@ -106,16 +106,16 @@ def _text_output(kind: str, batch: DataFrame, path: str) -> None:
         write_results(batch, path, kind)
 
 
-def _table_output(batch: DataFrame, path: str, columns: list[str]) -> None:
-    # Rows are keyed by their window end: a replayed micro-batch replaces the windows it holds.
+def _table_output(batch: DataFrame, path: str, columns: list[str], batch_id: int) -> None:
+    # Append mode emits each closed window once, so a micro-batch owns its rows:
+    # the partition batch_id=<id> is replaced whole when the batch is replayed.
     flat = flatten_window(batch) if "window" in batch.columns else batch
     (
         flat.select(*columns)
-        .withColumn("window_end_ms", F.unix_millis(F.col("window_end")))
-        .repartition("window_end_ms")
+        .withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_end_ms")
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -133,7 +133,7 @@ def window_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if kind == "table":
-            _table_output(batch, output_dir, columns)
+            _table_output(batch, output_dir, columns, batch_id)
             return
         if table_dir is None:
             _text_output(kind, batch, output_dir)
@@ -142,7 +142,7 @@ def window_writer(
         flat = flatten_window(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _text_output(kind, flat, output_dir)
-            _table_output(flat, table_dir, columns)
+            _table_output(flat, table_dir, columns, batch_id)
         finally:
             flat.unpersist()
 
