@@ -4,10 +4,15 @@ The event-time job takes feed files one at a time in arrival order.  Before
 a file, the watermark is the latest payload time in all earlier files minus
 the allowed lateness; a tick counts in one of its windows only if that
 window ends after the watermark, and a window is final once the watermark
-passes its end.  Structured Streaming applies exactly this rule to the
-aggregation; this module states it as batch Spark jobs too, so that a
-backlog can be replayed with the stream's own semantics, and it runs the
-side stream that writes the ticks the aggregation dropped.
+passes its end.  This module states that rule as batch Spark jobs, so a
+backlog can be replayed with exact per-file semantics, and it runs the side
+stream that writes the ticks missing their windows.
+
+Structured Streaming's own aggregation is one micro-batch more lenient: its
+stateful operators drop a row only if its window ended before the watermark
+of the previous micro-batch (so that chained operators stay consistent).
+With one file per micro-batch, a tick is therefore dropped by the live
+stream if it is late by the rule above with the last earlier file left out.
 """
 
 from __future__ import annotations

@@ -93,7 +93,12 @@ def window_summary_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, laten
 def top_volume_event_time_stream(
     lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = EVENT_LATENESS
 ) -> DataFrame:
-    """Top symbol by volume per window of payload time; late ticks are dropped from closed windows."""
+    """Top symbol by volume per window of payload time; late ticks are dropped from closed windows.
+
+    Run with one file per micro-batch.  Spark drops a row whose window ended
+    before the previous micro-batch's watermark; ``event_time`` has the
+    exact per-file rule as a batch replay and the late-tick side stream.
+    """
     ticks = decode_volume(lines, clock="event").withWatermark("ts", lateness)
     return ranking.top_volume(ticks, w)
 
