@@ -23,8 +23,12 @@ def _window_end_ms(df: DataFrame) -> F.Column:
 
 
 def _write_text_by_window(lines: DataFrame, path: str) -> None:
+    # An explicit task count: each window's folder costs a file commit whatever
+    # its size, so adaptive execution must not coalesce the many small windows
+    # into a few tasks by bytes.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
     (
-        lines.repartition("window_end_ms")
+        lines.repartition(tasks, "window_end_ms")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_end_ms")
