@@ -25,6 +25,7 @@ from quotestream.operators.aggregates import total
 from quotestream.operators.ranking import window_leader
 from quotestream.operators.windows import flatten_window
 from quotestream.schema import DEFAULT_WINDOW, Windowing
+from quotestream.session import shared_dir
 from quotestream.sources.decode import decode_volume
 
 LATENESS_SECONDS = 60
@@ -45,6 +46,18 @@ def event_ticks(lines: DataFrame) -> DataFrame:
     return decode_volume(lines, clock="event", keep=["file_name", "line_no", "arrival_ts"])
 
 
+def _decoded_once(lines: DataFrame) -> DataFrame:
+    """Event ticks decoded once and checkpointed to the shared folder.
+
+    The replays read the ticks three times (the ticks themselves, per-file
+    maxima and per-hour maxima); decoding JSON is the costly step, so it is
+    done once and its result kept on shared storage, where it also survives
+    the loss of an executor.
+    """
+    shared_dir(lines.sparkSession)
+    return event_ticks(lines).checkpoint(eager=True)
+
+
 def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per file, the watermark in force before it: max tick time of all earlier files minus lateness.
 
@@ -83,7 +96,7 @@ def late_ticks_replay(
     lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
     """Ticks that miss one or both of their windows because their file came after the windows closed."""
-    ticks = event_ticks(lines)
+    ticks = _decoded_once(lines)
     marks = file_watermarks(ticks, lateness_seconds)
     with_mark = ticks.join(marks.drop("file_max"), ["arrival_ts", "file_name"], "left")
     missed = F.size(F.filter(_window_ends(F.col("ts"), w), lambda end: end <= F.col("watermark")))
@@ -94,13 +107,13 @@ def late_ticks_replay(
 def top_volume_event_time_replay(
     lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
-    """The event-time stream's final output, computed as one batch job over the same files.
+    """Top symbol by volume per quote-time window, by the per-file watermark rule, as one batch job.
 
     A tick counts in each of its windows that ends after the watermark of
     its file; a window is reported once the final watermark (latest tick
     time minus lateness) has passed its end.
     """
-    ticks = event_ticks(lines)
+    ticks = _decoded_once(lines)
     marks = file_watermarks(ticks, lateness_seconds)
     counted = (
         ticks.join(marks.drop("file_max"), ["arrival_ts", "file_name"], "left")
