@@ -29,8 +29,6 @@ from quotestream.session import shared_dir
 from quotestream.sources.decode import decode_volume
 
 LATENESS_SECONDS = 60
-# Files are grouped into arrival buckets so the running maximum needs no single-task global sort.
-BUCKET_SECONDS = 3600
 
 LATE_COLUMNS = ["file_name", "line_no", "arrival_ts", "symbol", "ts", "volume", "windows_missed"]
 
@@ -61,21 +59,33 @@ def _decoded_once(lines: DataFrame) -> DataFrame:
 def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per file, the watermark in force before it: max tick time of all earlier files minus lateness.
 
-    Files are ordered by ``(arrival_ts, file_name)``.  The running maximum is
-    taken within hourly arrival buckets (one sort per bucket) and across the
-    bucket maxima (one row per hour), so no step sorts all files in one task.
-    ``watermark`` is null before the first tick; ``file_max`` is the file's own latest tick.
+    Files are ordered by ``(arrival_ts, file_name)``.  They are range
+    partitioned in that order, which samples the keys and so balances the
+    tasks even when one hour holds most files; each range takes its running
+    maximum, and the maxima of earlier ranges (one row per range, so bounded
+    by the partition count) are broadcast back.  The ranged files are
+    checkpointed so both uses see the same ranges.  ``watermark`` is null
+    before the first tick; ``file_max`` is the file's own latest tick.
     """
+    shared_dir(ticks.sparkSession)
     files = ticks.groupBy("arrival_ts", "file_name").agg(F.max("ts").alias("file_max"))
-    bucket_us = BUCKET_SECONDS * 1_000_000
-    files = files.withColumn("bucket", F.floor(F.unix_micros("arrival_ts") / F.lit(bucket_us)))
-    in_bucket = Window.partitionBy("bucket").orderBy("arrival_ts", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("earlier_in_bucket", F.max("file_max").over(in_bucket))
-    buckets = files.groupBy("bucket").agg(F.max("file_max").alias("bucket_max"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("bucket", F.max("bucket_max").over(before).alias("earlier_buckets"))
-    latest_before = F.greatest(F.col("earlier_in_bucket"), F.col("earlier_buckets"))
-    return files.join(buckets, "bucket").select(
+    ranged = (
+        files.repartitionByRange("arrival_ts", "file_name")
+        .withColumn("range_id", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_range = (
+        Window.partitionBy("range_id").orderBy("arrival_ts", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranged = ranged.withColumn("earlier_in_range", F.max("file_max").over(in_range))
+    before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        ranged.groupBy("range_id")
+        .agg(F.max("file_max").alias("range_max"))
+        .select("range_id", F.max("range_max").over(before).alias("earlier_ranges"))
+    )
+    latest_before = F.greatest(F.col("earlier_in_range"), F.col("earlier_ranges"))
+    return ranged.join(F.broadcast(ranges), "range_id").select(
         "arrival_ts",
         "file_name",
         "file_max",

@@ -114,3 +114,37 @@ def test_watermark_before_each_file(spark):
     assert marks["f01.json"] is None
     # f03 arrives with f02 and comes after it by name, so it sees f02's latest quote.
     assert _as_utc(marks["f03.json"]) == BASE + timedelta(minutes=5.9) - LATENESS
+
+
+def test_watermarks_across_many_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, per_file = [], {}
+    for i in range(400):
+        # Made-up files: most arrive within one hour, a few spread over days; some share an arrival.
+        hot = i % 5 != 0
+        arrival = BASE + timedelta(seconds=rng.randrange(3600) if hot else rng.randrange(4 * 86400))
+        if i % 17 == 0:
+            arrival = BASE
+        name = f"g{rng.randrange(10)}/f{i:04d}.json"
+        quotes = [BASE + timedelta(seconds=rng.randrange(-7200, 4 * 86400)) for _ in range(rng.randrange(1, 4))]
+        rows.append((name, 1, arrival, "[" + ", ".join(_q("AAA", t, 1) for t in quotes) + "]"))
+        per_file[(arrival, name)] = max(quotes)
+    lines = spark.createDataFrame(rows, FEED_LINE_SCHEMA)
+    # Keep the range shuffle from being merged into one task, so running maxima cross ranges.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {
+            (_as_utc(r.arrival_ts), r.file_name): (None if r.watermark is None else _as_utc(r.watermark))
+            for r in event_time.file_watermarks(event_time.event_ticks(lines)).collect()
+        }
+    finally:
+        spark.conf.set(key, before)
+    latest, want = None, {}
+    for key in sorted(per_file):
+        want[key] = None if latest is None else latest - LATENESS
+        latest = per_file[key] if latest is None else max(latest, per_file[key])
+    assert got == want
