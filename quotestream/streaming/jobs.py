@@ -226,8 +226,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--interval", default=BATCH_INTERVAL)
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--table", default=None, help="also keep closed windows as Parquet here")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"quotestream-{args.analytic}").getOrCreate()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.sparkContext.getConf().contains(provider):
+        # Window state on local disk through RocksDB, not the executor heap; a
+        # restart keeps the provider recorded in its checkpoint.
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     query = start_job(
         spark,
         args.analytic,
@@ -239,6 +245,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger_interval=args.interval,
         available_now=args.available_now,
         table_dir=args.table,
+        max_files_per_trigger=args.max_files_per_trigger,
     )
     query.awaitTermination()
 
