@@ -164,3 +164,27 @@ def test_quote_time_stream_and_replay(spark, scratch_dir):
     query.awaitTermination()
     assert utc(spark.read.parquet(out).collect()) == _quote_time_walk(files, lag_files=1)
     assert jobs.rows_dropped_as_late(query) >= 1
+
+
+def test_late_tick_side_stream_equals_replay(spark, scratch_dir):
+    feed = f"{scratch_dir}/feed"
+    files = [
+        ("s1.json", 1, [("AAA", 10, 0.5)]),
+        ("s2.json", 6, [("BBB", 50, 5.5), ("CCC", 1, 5.6)]),
+        ("s3.json", 12, [("CCC", 70, 11)]),
+        ("s4.json", 13, [("AAA", 900, 1), ("BBB", 2, 9.5)]),  # late for two windows and for one
+        ("s5.json", 20, [("DDD", 5, 8)]),
+    ]
+    for name, minutes, quotes in files:
+        stamp = [f"{BASE + timedelta(minutes=m):%Y-%m-%d %H:%M:%S}" for _, _, m in quotes]
+        _land(feed, name, minutes, ["[" + ", ".join(_q(s, v, ts=t) for (s, v, _), t in zip(quotes, stamp)) + "]"])
+    out = f"{scratch_dir}/late"
+    lines = read_feed(spark, feed, streaming=True, max_files_per_trigger=1)
+    event_time.start_late_ticks_job(spark, lines, out, f"{scratch_dir}/ck", available_now=True).awaitTermination()
+
+    def rows(df):
+        return sorted((r.file_name.rsplit("/", 1)[-1], r.symbol, r.volume, r.windows_missed) for r in df.collect())
+
+    want = rows(event_time.late_ticks_replay(read_feed(spark, feed)))
+    assert rows(spark.read.parquet(out)) == want
+    assert {r[-1] for r in want} == {1, 2}
