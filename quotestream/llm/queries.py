@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from quotestream.llm import byte_bpe, mixing, near_duplicates, quality, repeated_spans, token_files
+from quotestream.llm import (
+    byte_bpe,
+    license_scan,
+    mixing,
+    near_duplicates,
+    nearest_vectors,
+    quality,
+    repeated_spans,
+    token_files,
+)
 from quotestream.session import run_dir
 from quotestream.sources.tables import table_path
 
@@ -87,3 +96,14 @@ def write_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", F.size("tokens").cast("long").alias("n_tokens"), _crc32("tokens").alias("ids_crc32")
     )
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents: the line, the licence and how closely it matches."""
+    return license_scan.scan_licences(_documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
