@@ -28,14 +28,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from quotestream.llm.staging import staged
+from quotestream.llm.staging import staged_by
 
 #: How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters in a block.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 24
+#: Documents put together at once.
+DOCUMENTS = 500
 _ADJACENT_SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -177,11 +178,14 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, start = np.empty_like(sizes), np.empty_like(sizes)
             size[order], start[order] = sizes, np.cumsum(sizes) - sizes
             codes = _unpack(batch.column("codes")[i].as_py(), np.uint32)
-            tokens = ids[_ranges(start[codes], size[codes])]
-            words = np.concatenate([[0], np.cumsum(size[codes])])
-            ends = np.cumsum([0, *batch.column("sizes")[i].as_py()])
-            lists = pa.ListArray.from_arrays(pa.array(words[ends], pa.int32()), pa.array(tokens.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("ids")[i].values, lists], ["id", "tokens"])
+            ends, keys = np.cumsum([0, *batch.column("sizes")[i].as_py()]), batch.column("ids")[i].values
+            for at in range(0, len(keys), DOCUMENTS):
+                bounds = ends[at : at + DOCUMENTS + 1]
+                own = codes[bounds[0] : bounds[-1]]
+                tokens = ids[_ranges(start[own], size[own])]
+                offsets = np.concatenate([[0], np.cumsum(size[own])])[bounds - bounds[0]]
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([keys.slice(at, DOCUMENTS), lists], ["id", "tokens"])
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,7 +202,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
         f"block long, ids array<{key}>, sizes array<int>, codes binary, part_of binary, "
         "words array<struct<lengths: binary, bytes: binary>>"
     )
-    blocks = staged(texts.mapInPandas(_blocks(parts), schema), "word_blocks")
+    blocks = staged_by(texts.mapInPandas(_blocks(parts), schema), "word_blocks", "block", parts)
     words = blocks.select("block", F.posexplode("words").alias("part", "word")).select("block", "part", "word.*")
     encoded = words.groupBy("part").applyInPandas(_encode_words(ranks), "block long, part int, sizes binary, ids binary")
     encoded = encoded.groupBy("block").agg(F.collect_list(F.struct("part", "sizes", "ids")).alias("encoded"))
@@ -207,11 +211,15 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
 
 
 def decode_tokens(tokens: Column, ranks: bytes) -> Column:
-    """The bytes that token ids stand for, looked up in the table of the vocabulary's tokens."""
+    """The bytes that token ids stand for, looked up in the table of the vocabulary's tokens.
 
-    @F.pandas_udf(BinaryType())
-    def decode(rows: pd.Series) -> pd.Series:
-        table = {rank: token for token, rank in _tokens(ranks).items()}
-        return pd.Series([None if x is None else b"".join(map(table.__getitem__, x.tolist())) for x in rows], dtype=object)
-
-    return decode(tokens)
+    The table is one constant of the query.  Latin-1 strings stand in for bytes,
+    as only strings can be joined.
+    """
+    known = _tokens(ranks)
+    table = [""] * (max(known.values(), default=-1) + 1)
+    for token, rank in known.items():
+        table[rank] = token.decode("latin-1")
+    between = "\u0100"  # no byte's character
+    found = F.transform(tokens, lambda t: F.get(F.split(F.lit(between.join(table)), between), t))
+    return F.encode(F.array_join(found, ""), "ISO-8859-1")

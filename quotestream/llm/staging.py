@@ -6,6 +6,8 @@ and Spark knows the table's true size when it picks a join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from quotestream.session import run_dir
@@ -16,3 +18,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_by(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``staged``, with the rows in files by ``key``, so that a join on it moves only the other side.
+
+    The catalog entry, which bucketed files need, goes again as soon as the table is known; the files stay.
+    """
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(buckets, key).option("compression", "zstd").option("path", run_dir(spark, name))
+    writer.saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
