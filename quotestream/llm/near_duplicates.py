@@ -187,7 +187,8 @@ def near_duplicate_classes(
     )
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    wanted = texts.withColumn("id", digest).join(compared, F.col("id") == F.col("wanted")).dropDuplicates(["id"])
+    # The texts to compare grow with the corpus, so they are never broadcast.
+    wanted = texts.withColumn("id", digest).join(compared.hint("shuffle_merge"), F.col("id") == F.col("wanted")).dropDuplicates(["id"])
     sets = staged(wanted.select("id", "text").mapInPandas(_multisets(words), "member binary, shingles binary"), "shingles")
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("right"))

@@ -25,9 +25,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from quotestream.llm.hashing import mix
 from quotestream.llm.staging import staged
@@ -36,7 +36,7 @@ GRAM = 64
 #: Window starts handled at once; the position within a chunk takes the low bits of a sort key.
 CHUNK_BITS = 18
 #: Suffixes in a run, and suffixes that meet in one merge on average.
-RUN_ROWS = 40_000
+RUN_ROWS = 20_000
 MERGE_ROWS = 20_000
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
@@ -94,7 +94,7 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _parts(batch: pa.RecordBatch, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a part have about ``most`` bytes, or are one text."""
     sizes = np.cumsum(batch.column("text").cast(pa.large_binary()).to_pandas().str.len().to_numpy())
     at = 0
@@ -332,34 +332,39 @@ def _merge(length: int):
     return run
 
 
-@F.pandas_udf(
-    StructType(
-        [
-            StructField("spans", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
-            StructField("kept", BinaryType()),
-        ]
-    )
-)
-def _cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-    """Join each text's spans where they touch, and cut them out."""
-    removed, kept = [], []
-    for text, rows in zip(texts, found, strict=True):
-        spans: list[list[int]] = []
+_SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+
+
+@F.pandas_udf(_SPANS)
+def _joined(found: pd.Series) -> pd.Series:
+    """Each text's spans in order, joined where they touch."""
+    out = []
+    for rows in found:
+        spans: list[dict] = []
         for start, end in sorted((s["start"], s["end"]) for s in (rows if rows is not None else [])):
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], end)
+            if spans and start <= spans[-1]["end"]:
+                spans[-1]["end"] = max(spans[-1]["end"], end)
             else:
-                spans.append([start, end])
-        ends = [0, *(b for _, b in spans)]
-        kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in spans), len(text)], strict=True)))
-        removed.append([{"start": a, "end": b} for a, b in spans])
-    return pd.DataFrame({"spans": removed, "kept": kept})
+                spans.append({"start": start, "end": end})
+        out.append(spans)
+    return pd.Series(out, dtype=object)
+
+
+def _rest(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes outside the spans; Latin-1 strings stand in for bytes, as only strings can be joined."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
 
+    def piece(start: Column, end: Column) -> Column:
+        part = F.decode(F.substring(text, (start + 1).cast("int"), (end - start).cast("int")), "ISO-8859-1")
+        if not whole_characters:
+            return part
+        # Bytes of a character that a cut went through: the end of one in front, the start of one behind.
+        part = F.regexp_replace(part, r"^[\x80-\xBF]+", "")
+        return F.regexp_replace(part, r"(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})$", "")
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of what is left of UTF-8 bytes, without characters that a cut went through."""
-    return pd.Series([None if x is None else x.decode("utf-8", "ignore") for x in kept], dtype=object)
+    joined = F.encode(F.array_join(F.zip_with(starts, ends, piece), ""), "ISO-8859-1")
+    return F.when(F.size(spans) == 0, text).otherwise(joined)
 
 
 def remove_repeated_spans(
@@ -372,8 +377,9 @@ def remove_repeated_spans(
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns one row per document: the struct ``row`` with the given columns,
-    ``spans`` (the removed byte ranges, joined where they touch) and ``kept``
-    (the other bytes of the UTF-8 text, joined).  All strings are judged on the
+    ``spans`` (the removed byte ranges, joined where they touch), ``kept`` (the
+    other bytes of the UTF-8 text, joined) and ``kept_text`` (the same as a
+    string, without characters that a cut went through).  All strings are judged on the
     input, so every copy of a repeated passage goes, the first one too.
 
     Null texts count as empty, texts shorter than ``length`` lose nothing,
@@ -395,9 +401,9 @@ def remove_repeated_spans(
     total = wanted.agg(F.sum(F.size("grams"))).first()[0] or 0
     ranges = max(total // MERGE_ROWS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    # The whole row goes along so that this join and the last one share one exchange of the texts.
-    runs = rows.join(wanted, ["k1", "k2"]).mapInArrow(_send_runs(length, ranges), "range int, run array<binary>")
+    runs = rows.select("k1", "k2", "text").join(wanted, ["k1", "k2"]).mapInArrow(_send_runs(length, ranges), "range int, run array<binary>")
     found = runs.groupBy("range").applyInPandas(_merge(length), "k1 long, k2 long, start long, end long")
-    spans = found.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    cut = rows.join(spans, ["k1", "k2"], "left").select("row", _cut("text", "found").alias("cut"))
-    return cut.select("row", "cut.spans", "cut.kept")
+    spans = staged(found, "repeated_spans").groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    cut = rows.join(spans, ["k1", "k2"], "left").select("row", "text", _joined("found").alias("spans"))
+    rest = [_rest(F.col("text"), F.col("spans"), whole) for whole in (False, True)]
+    return cut.select("row", "spans", rest[0].alias("kept"), rest[1].cast("string").alias("kept_text"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotestream.llm.packed_ids import pack_ids, unpack_ids
+from quotestream.llm.staging import small_batches
 
 SEGMENT_TOKENS = 1 << 20
 #: Distinct words whose ids a task keeps.
@@ -104,7 +105,8 @@ def write_token_files(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
     schema = f"segment long, n_tokens long, ids array<{key}>, sizes array<int>, packed binary"
-    ordered.mapInPandas(_segments(tokenizer, end_id), schema).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        ordered.mapInPandas(_segments(tokenizer, end_id), schema).write.parquet(path)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
