@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur elsewhere; characters cut in half go too."""
     cut = repeated_spans.remove_repeated_spans(docs, COLUMNS)
-    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(repeated_spans.whole_characters("kept"))
+    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
     cut = cut.select("row.*", text.alias("new_text"))
     return cut.withColumns({"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}).select(*COLUMNS)
 
