@@ -3,7 +3,8 @@
 A passage is a line of a text, or the whole text.  With ``a`` and ``b`` bigrams,
 two texts can reach a coefficient of ``t`` only if ``a`` is at least
 ``b * t / (2 - t)`` and at most ``b * (2 - t) / t``, so most passages are passed
-over by their number of words alone.
+over by their number of words alone.  A pair that a passage repeats counts each
+time in its size and once in what it shares.
 """
 
 from __future__ import annotations
@@ -51,17 +52,20 @@ TEMPLATES = (
 
 
 def word_bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words in lower case; words are runs of letters and digits.
+    """Distinct pairs of neighbouring words; words are separated by spaces and compared by letters and digits, without case.
 
-    A full stop between digits, as in version numbers, belongs to the word.
+    A full stop before a digit, as in version numbers, belongs to the word.
     """
-    plain = F.regexp_replace(F.lower(text), r"(?<![0-9])\.|\.(?![0-9])|[^\p{L}\p{N}.]+", " ")
-    words = F.split(F.trim(F.regexp_replace(plain, " +", " ")), " ")
-    # "next" words: the same list without its first word.
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    words = F.split(F.regexp_replace(F.lower(text), r"\.(?![0-9])|[^\p{L}\p{N}. ]", ""), " ")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
 
+def spaces(text: Column) -> Column:
+    """How many pairs of neighbouring words a text has, repeats included."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: float = 0.8) -> DataFrame:
     """Licence notices in each text: ``id, line, licence, score``, the best template for each passage.
 
@@ -72,8 +76,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(n, t) for n, t in TEMPLATES], "licence string, notice string")
-    sized = listed.select("licence", word_bigrams(F.col("notice")).alias("bigrams")).collect()
-    templates = [(i, name, list(bigrams), len(bigrams)) for i, (name, bigrams) in enumerate(sized)]
+    sized = listed.select("licence", word_bigrams(F.col("notice")), spaces(F.col("notice"))).collect()
+    templates = [(i, name, list(bigrams), size) for i, (name, bigrams, size) in enumerate(sized)]
     low, high = at_least / (2 - at_least), (2 - at_least) / at_least
     least, most = min(t[3] for t in templates) * low, max(t[3] for t in templates) * high
 
@@ -81,17 +85,15 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     passages = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), line.alias("passage")))
     whole = F.struct(F.lit(0).alias("line"), F.col(text_col).alias("passage"))
     passages = F.when(F.size(lines) > 1, F.array_append(passages, whole)).otherwise(passages)
-    # Each bigram takes a word and a sign between words: shorter passages cannot have enough.
-    near = F.filter(passages, lambda p: F.length(p["passage"]) > 2 * least)
+    near = F.filter(passages, lambda p: spaces(p["passage"]).between(F.lit(least), F.lit(most)))
     rows = docs.select(F.col(id_col).alias("id"), F.explode(near).alias("p")).select("id", "p.*")
-    rows = rows.withColumn("bigrams", word_bigrams(F.col("passage")))
-    rows = rows.where(F.size("bigrams").between(F.lit(least), F.lit(most)))
+    rows = rows.select("id", "line", spaces(F.col("passage")).alias("size"), word_bigrams(F.col("passage")).alias("bigrams"))
 
     scores = [
         F.when(
-            F.size("bigrams").between(F.lit(size * low - 1e-9), F.lit(size * high + 1e-9)),
+            F.col("size").between(F.lit(size * low - 1e-9), F.lit(size * high + 1e-9)),
             F.struct(
-                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, bigrams)))) / (F.size("bigrams") + size)).alias("score"),
+                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, bigrams)))) / (F.col("size") + size)).alias("score"),
                 F.lit(-i).alias("order"),
                 F.lit(name).alias("licence"),
             ),
