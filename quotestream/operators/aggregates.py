@@ -71,6 +71,28 @@ def open_close_averages(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> Data
     )
 
 
+def exact_margin(when: Column | None = None) -> Column:
+    """Aggregate: mean of ``close - open`` as a decimal, which orders symbols without rounding noise."""
+    change = F.col("close").cast("decimal(28,10)") - F.col("open").cast("decimal(28,10)")
+    change = change if when is None else F.when(when, change)
+    return F.sum(change).cast("decimal(30,10)") / F.count(change).cast("decimal(18,0)")
+
+
+def exact_profit(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> DataFrame:
+    """``net_profit`` with ``margin``, the same measure as an exact decimal, to rank by."""
+    rows = _usable(ticks, "open", "close").select("symbol", "ts", "open", "close")
+    means = mean(F.col("close")) - mean(F.col("open"))
+    measured = with_window(rows, w).groupBy("window", "symbol").agg(means.alias("profit"), exact_margin().alias("margin"))
+    # The exact sign decides: rounding must not turn a flat symbol into a profitable one.
+    gained = F.col("margin") > 0
+    return measured.select(
+        "window",
+        "symbol",
+        F.when(gained, F.col("profit")).otherwise(F.lit(0.0)).alias("profit"),
+        F.when(gained, F.col("margin")).otherwise(F.lit(0).cast("decimal(38,18)")).alias("margin"),
+    )
+
+
 def net_profit(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> DataFrame:
     """Mean close minus mean open per window and symbol, floored at zero.
 

@@ -9,7 +9,6 @@ replaces exactly the days it writes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +30,22 @@ def window_summary_backfill(
 ) -> None:
     """Decode ``lines`` once; write the per-window symbol measures and the rejected rows.
 
-    Prices are decoded as exact DECIMAL(18,4), so the means do not depend on
-    how the backlog is split.  The decoded elements are persisted for the two
-    writes and recomputed from the lines if an executor holding them is lost.
+    Prices are decoded as exact DECIMAL(28,8), so the means do not depend on
+    how the backlog is split.  The decoded elements are written to the
+    shared folder once and read for both writes.
     """
     elements = decode_elements(
-        lines, clock="event", fields=MEASURES, price_type="decimal(18,4)", keep=["file_name", "line_no", "value"]
+        lines, clock="event", fields=MEASURES, price_type="decimal(28,8)", keep=["file_name", "line_no", "value"]
     )
     elements = elements.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    elements = elements.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = elements.where(F.col("reason").isNotNull())
-        rejected.select("file_name", "line_no", "element_no", "value", "reason").write.mode("overwrite").parquet(
-            quarantine_path
-        )
-        ticks = elements.where(F.col("reason").isNull()).select("symbol", "ts", *MEASURES)
-        summary = flatten_window(symbol_window_summary(ticks, w)).select(*SUMMARY_COLUMNS)
-        write_by_day(summary, out_path)
-    finally:
-        elements.unpersist()
+    decoded = run_dir(lines.sparkSession, "decoded_elements")
+    elements.write.parquet(decoded)
+    elements = lines.sparkSession.read.schema(elements.schema).parquet(decoded)
+    rejected = elements.where(F.col("reason").isNotNull())
+    rejected.select("file_name", "line_no", "element_no", "value", "reason").write.mode("overwrite").parquet(quarantine_path)
+    ticks = elements.where(F.col("reason").isNull()).select("symbol", "ts", *MEASURES)
+    summary = flatten_window(symbol_window_summary(ticks, w)).select(*SUMMARY_COLUMNS)
+    write_by_day(summary, out_path)
 
 
 def window_leaders_backfill(lines: DataFrame, out_path: str, w: Windowing = DEFAULT_WINDOW) -> None:
@@ -59,7 +55,7 @@ def window_leaders_backfill(lines: DataFrame, out_path: str, w: Windowing = DEFA
     a valid symbol, priceData and volume, so a bad price does not remove a
     quote from the volume totals.  Both leaders come from one aggregation.
     """
-    elements = decode_elements(lines, clock="event", fields=MEASURES, price_type="decimal(18,4)")
+    elements = decode_elements(lines, clock="event", fields=MEASURES, price_type="decimal(28,8)")
     quote_ok = F.col("reason").isNull()
     volume_ok = F.col("volume_reason").isNull()
     ticks = elements.where(quote_ok | volume_ok).select(

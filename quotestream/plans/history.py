@@ -131,8 +131,8 @@ def top_volume_short_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_by_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All symbols of each window ranked by floored profit."""
-    profits = aggregates.net_profit(_ticks(spark, tables_dir))
-    return flatten_window(ranking.rank_symbols(profits, "profit"))
+    profits = aggregates.exact_profit(_ticks(spark, tables_dir))
+    return flatten_window(ranking.rank_symbols(profits, "profit", by="margin").drop("margin"))
 
 
 def rank_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,18 @@ _NET_PROFIT = f"""
            CASE WHEN avg_close - avg_open > 0 THEN avg_close - avg_open ELSE 0.0 END AS profit
     FROM ({_OPEN_CLOSE_JOINED})"""
 
+# Profit with its margin in whole numbers, as differences of doubles do not tell ties.
+_EXACT_PROFIT = f"""
+    SELECT p.*, m.margin
+    FROM ({_NET_PROFIT}) AS p
+    JOIN (
+        SELECT window_start, symbol,
+               GREATEST(CAST(SUM((close - open) * 10000) AS HUGEINT) * 1000000000000 // COUNT(*), 0) AS margin
+        FROM ({_windowed("symbol, open, close", "symbol IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL")})
+        GROUP BY ALL
+    ) AS m
+    ON p.window_start = m.window_start AND p.symbol = m.symbol"""
+
 def _gains_losses_joined(length_s: int = 600, slide_s: int = 300) -> str:
     # Gains and losses summed separately and inner-joined, as the original job does.
     return f"""
@@ -108,15 +120,15 @@ NET_PROFIT_SQL = _NET_PROFIT
 GAIN_LOSS_TOTALS_SQL = _gains_losses_joined()
 
 MAX_PROFIT_SQL = f"""
-    SELECT window_start, window_end, CASE WHEN profit > 0 THEN symbol END AS symbol, profit FROM (
-        SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY profit DESC, symbol) AS rn
-        FROM ({_NET_PROFIT}))
+    SELECT window_start, window_end, CASE WHEN margin > 0 THEN symbol END AS symbol, profit FROM (
+        SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY margin DESC, symbol) AS rn
+        FROM ({_EXACT_PROFIT}))
     WHERE rn = 1"""
 
 RANK_BY_PROFIT_SQL = f"""
     SELECT window_start, window_end, symbol, profit,
-           CAST(row_number() OVER (PARTITION BY window_start ORDER BY profit DESC, symbol) AS INTEGER) AS rank
-    FROM ({_NET_PROFIT})"""
+           CAST(row_number() OVER (PARTITION BY window_start ORDER BY margin DESC, symbol) AS INTEGER) AS rank
+    FROM ({_EXACT_PROFIT})"""
 
 RANK_BY_VOLUME_SQL = f"""
     SELECT window_start, window_end, symbol, total_volume,

@@ -2,8 +2,8 @@
 
 Jobs write under the shared folder named by ``spark.checkpoint.dir`` so that
 lineage cuts and outputs survive the loss of an executor.  When the session
-names no such folder (as in a fresh local session), one is set under the
-warehouse directory, which a cluster also keeps on shared storage.
+names no such folder, a local one gets a folder under the
+warehouse directory; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     chosen = f"{warehouse}/_quotestream_checkpoints"
     sc.setCheckpointDir(chosen)

@@ -26,7 +26,7 @@ def _write_text_by_window(lines: DataFrame, path: str) -> None:
     # An explicit task count: each window's folder costs a file commit whatever
     # its size, so adaptive execution must not coalesce the many small windows
     # into a few tasks by bytes.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.repartition(tasks, "window_end_ms")
         .write.mode("overwrite")
@@ -38,7 +38,7 @@ def _write_text_by_window(lines: DataFrame, path: str) -> None:
 
 def result_lines(df: DataFrame, measure: str) -> DataFrame:
     """``window_end_ms`` and ``(symbol,value)`` text lines for a per-symbol result."""
-    text = F.concat(F.lit("("), F.col("symbol"), F.lit(","), java_double_text(F.col(measure)), F.lit(")"))
+    text = F.concat(F.lit("("), F.col("symbol"), F.lit(","), F.coalesce(java_double_text(F.col(measure)), F.lit("null")), F.lit(")"))
     return df.select(_window_end_ms(df).alias("window_end_ms"), text.alias("value"))
 
 
@@ -62,7 +62,7 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "window_start") -> No
     """A Parquet table partitioned by the UTC date of ``time_col``; a rerun replaces its days only."""
     (
         df.withColumn("window_date", utc_date(F.col(time_col)))
-        .repartition("window_date")
+        .hint("rebalance", "window_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date")

@@ -41,7 +41,8 @@ from quotestream.sources.files import read_feed
 from quotestream.sources.tables import read_feed_table
 
 BATCH_INTERVAL = "60 seconds"
-ARRIVAL_LATENESS = "0 seconds"
+# Two trigger intervals: a file seen one micro-batch after a newer one still reaches its windows.
+ARRIVAL_LATENESS = "120 seconds"
 EVENT_LATENESS = "60 seconds"
 
 SUMMARY_COLUMNS = ["window_start", "window_end", "symbol", "n_ticks", "sma", "avg_open", "total_volume", "gain", "loss"]
@@ -58,7 +59,7 @@ def feed_stream(
     raise ValueError(f"source_format must be 'text' or 'parquet', not {source_format!r}")
 
 
-def _arrival_ticks(lines: DataFrame, lateness: str, fields=MEASURES, price_type: str = "decimal(18,4)") -> DataFrame:
+def _arrival_ticks(lines: DataFrame, lateness: str, fields=MEASURES, price_type: str = "decimal(28,8)") -> DataFrame:
     return decode_quotes(lines.withWatermark("arrival_ts", lateness), fields=fields, price_type=price_type)
 
 

@@ -89,3 +89,13 @@ def test_window_bounds_are_start_inclusive(spark):
     ticks = _ticks(spark, [("A", _at(0, 5), 1.0, 1.0, 1.0)])
     starts = {r.window_start.replace(tzinfo=timezone.utc) for r in flatten_window(window_counts(ticks)).collect()}
     assert starts == {_at(0, 0), _at(0, 5)}
+
+
+def test_equal_margins_tie_despite_rounding(spark):
+    # 210.05 - 210.00 and 0.10 - 0.05 differ as doubles only.
+    rows = [("B", 210.0, 210.05), ("A", 0.05, 0.1)]
+    ticks = spark.createDataFrame(rows, "symbol string, open double, close double").selectExpr(
+        "symbol", "timestamp'2025-06-02 14:01:00' AS ts", "cast(open AS decimal(18,4)) open", "cast(close AS decimal(18,4)) close", "10L AS volume"
+    )
+    assert {r.symbol for r in ranking.max_profit(ticks).collect()} == {"A"}
+    assert {r.profit_symbol for r in ranking.window_leaders(ticks).collect()} == {"A"}
