@@ -100,7 +100,7 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 10,
-    radius: int = 28,
+    radius: int = 30,
     fit_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each query by Euclidean distance: ``query_id, rank, vec_id, score``.

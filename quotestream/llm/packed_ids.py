@@ -66,7 +66,7 @@ def unpack_ids(data: bytes, first: int = 0, last: int | None = None) -> np.ndarr
         fields.append(np.frombuffer(data, kind, count, at))
         at += fields[-1].nbytes
     least, width, excess, starts = fields
-    last = blocks if last is None else min(last, blocks)
+    last = max(first, blocks if last is None else min(last, blocks))
     out = np.zeros((last - first, BLOCK), np.uint32)
     for w in np.unique(width[first:last]):
         own = np.flatnonzero(width[first:last] == w) + first
