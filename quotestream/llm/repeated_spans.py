@@ -37,7 +37,7 @@ GRAM = 64
 CHUNK_BITS = 18
 #: Suffixes in a run, and suffixes that meet in one merge on average.
 RUN_ROWS = 20_000
-MERGE_ROWS = 20_000
+MERGE_ROWS = 5_000
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 
