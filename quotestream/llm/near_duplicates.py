@@ -9,8 +9,11 @@ two texts agree in a register with exactly the probability of their weighted
 Jaccard similarity.  Points are drawn in order of time and only until no
 register can still change.
 
-Texts that agree in a whole band of registers are compared exactly, by the
-overlap of their multisets.
+Texts that agree in a whole band of registers share a bucket.  There each is
+compared exactly, by the overlap of the multisets, with a few of the others.  If
+that leaves a large bucket in several classes, its texts are dealt out again by a
+second band they agree in, then by a third, until every bucket is either small
+enough for all its pairs or a single class.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ from quotestream.llm.staging import staged
 
 REGISTERS = 64
 BAND_ROWS = 4
-#: A bucket compares each member with this many of its members: all pairs, if it has no more than one over.
+#: A bucket compares each member with this many of its members, which is all pairs if it has no more than one over.
+#: Larger buckets are split until their classes are known.
 HUBS = 4
 
 
@@ -145,6 +149,46 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype="float64")
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows of buckets with several members, with the number of members as ``n``."""
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return rows.join(sizes, "bucket")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs to compare: each member of a bucket with a few of other classes, ``a, b``.
+
+    The few are one text each of different classes.  In every second band they
+    are those that most other texts agree with, else random ones.
+    """
+    rank = F.when(F.col("start") % 2 == 0, -F.col("company")).otherwise(F.xxhash64("digest", "bucket"))
+    heads = members.groupBy("bucket", "component").agg(F.min(F.struct(rank.alias("rank"), "digest")).alias("head"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("head"))
+    hubs = heads.withColumn("place", place).where(F.col("place") <= HUBS)
+    hubs = hubs.select("bucket", F.col("component").alias("other"), F.col("head.digest").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("component <> other")
+    return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
+
+
+def _split(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal the texts of large buckets that hold several classes out again, by each further band.
+
+    Bands are taken in a circle from a bucket's first one, so each set of bands
+    is reached once from each of its members at most.
+    """
+    known = components.select(F.col("node").alias("digest"), F.col("component").alias("found"))
+    members = members.where(F.col("n") > HUBS + 1).join(known, "digest", "left")
+    members = members.withColumn("component", F.coalesce("found", "digest")).drop("found", "n")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(mixed.where("low <> high").select("bucket"), "bucket")
+    n_bands = REGISTERS // BAND_ROWS
+    later = F.filter(F.sequence(F.lit(1), F.lit(n_bands - 1)), lambda step: step > F.col("steps"))
+    rows = members.join(bands, "digest").withColumn("step", F.explode(later))
+    hashed = F.xxhash64("bucket", "step", F.get("bands", (F.col("start") + F.col("step")) % n_bands))
+    rows = rows.select("digest", "component", "company", "start", F.col("step").alias("steps"), hashed.alias("bucket"))
+    return _shared(rows)
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -153,9 +197,8 @@ def near_duplicate_classes(
     ``class_id`` is the smallest id in the class.  Equal texts always share a
     class, empty and null ones too; different texts share one if a chain of
     pairs of at least the given similarity joins them.  Copies are compared
-    once.  In a bucket of many different texts each is compared with the same
-    few, chosen as those that most other texts agree with, and in every second
-    band at random.
+    once.  A pair of exactly that similarity shares a bucket with a probability
+    of 0.9998.
 
     Every row gets a class, also rows that share an id; rows with a null id
     take part, and a class of such rows only has a null ``class_id``.  Other
@@ -167,34 +210,30 @@ def near_duplicate_classes(
     sketched = staged(texts.withColumn("digest", digest).mapInPandas(_sketches(words), schema), "sketches")
 
     # Different texts, each known by its digest.
-    distinct = sketched.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
-    rows = distinct.select("digest", F.posexplode("bands").alias("band", "hash"))
-    sizes = rows.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(rows.join(sizes, ["band", "hash"]), "buckets")
-    company = members.groupBy("digest").agg(F.sum("n").alias("company"))
-    rank = F.when(F.col("band") % 2 == 0, -F.col("company")).otherwise(F.xxhash64("digest", "band"))
-    order = Window.partitionBy("band", "hash").orderBy("rank", "digest")
-    hubs = (
-        members.join(company, "digest")
-        .withColumn("rank", rank)
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= HUBS)
-        .select("band", "hash", F.col("digest").alias("hub"))
-    )
-    pairs = members.join(hubs, ["band", "hash"]).where("digest <> hub")
-    pairs = staged(
-        pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct(), "pairs"
-    )
-
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    distinct = staged(sketched.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "texts")
+    rows = distinct.select("digest", F.posexplode("bands").alias("start", "hash"))
+    rows = rows.select("digest", "start", F.lit(0).alias("steps"), F.xxhash64("start", "hash").alias("bucket"))
+    members = staged(_shared(rows), "buckets")
+    company = staged(members.groupBy("digest").agg(F.sum("n").alias("company")), "company")
+    members = members.join(company, "digest").withColumn("component", F.col("digest"))
+
     # The texts to compare grow with the corpus, so they are never broadcast.
-    wanted = texts.withColumn("id", digest).join(compared.hint("shuffle_merge"), F.col("id") == F.col("wanted")).dropDuplicates(["id"])
+    keyed = texts.withColumn("id", digest)
+    wanted = keyed.join(company.hint("shuffle_merge"), F.col("id") == company["digest"]).dropDuplicates(["id"])
     sets = staged(wanted.select("id", "text").mapInPandas(_multisets(words), "member binary, shingles binary"), "shingles")
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("right"))
-    links = pairs.join(left, "a").join(right, "b").where(_overlap("left", "right") >= similarity).select("a", "b")
 
-    components = connected_components(links)
+    links = None
+    while links is None or not members.isEmpty():
+        pairs = staged(_hub_pairs(members), "pairs")
+        alike = pairs.join(left, "a").join(right, "b").where(_overlap("left", "right") >= similarity).select("a", "b")
+        # Texts of one class stay linked through the class's smallest member.
+        links = staged(alike if links is None else alike.union(links), "links")
+        components = connected_components(links)
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
+        members = staged(_split(members, distinct.select("digest", "bands"), components), "buckets")
+
     named = distinct.select("digest", "first_id").join(components, F.col("digest") == F.col("node"), "left")
     named = staged(named.select("digest", "first_id", F.coalesce("component", "digest").alias("component")), "classes")
     sizes = named.join(sketched.groupBy("digest").count(), "digest").groupBy("component")

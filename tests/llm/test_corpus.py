@@ -100,6 +100,20 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_pairs_are_found_among_many_half_alike_texts(spark):
+    """Texts that share most of a long passage fall in the same large buckets; each is a near-duplicate of one other only."""
+    rng = random.Random(5)
+    shared = " ".join(f"w{rng.randrange(900)}" for _ in range(200))
+    texts = []
+    for _ in range(80):
+        own = [f"w{rng.randrange(900)}" for _ in range(60)]
+        texts += [" ".join([shared, *own]), " ".join([shared, *own[:-8], "other", "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert _similarity(texts[0], texts[1]) > 0.9 and _similarity(texts[0], texts[2]) < 0.7
+    assert [found[i] for i in range(160)] == [i - i % 2 for i in range(160)]
+
+
 def test_mix_comes_near_its_targets(spark):
     texts = ["w " * (1 + i % 7) for i in range(600)] + [None, ""]
     mixed = mixing.mix_sources(_docs(spark, texts)).toPandas()
