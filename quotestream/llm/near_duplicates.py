@@ -11,9 +11,9 @@ register can still change.
 
 Texts that agree in a whole band of registers share a bucket.  There each is
 compared exactly, by the overlap of the multisets, with a few of the others.  If
-that leaves a large bucket in several classes, its texts are dealt out again by a
-second band they agree in, then by a third, until every bucket is either small
-enough for all its pairs or a single class.
+that leaves a bucket in several classes, all pairs between them are compared in a
+small bucket, and the texts of a large one are dealt out again by a second band
+they agree in.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ from quotestream.llm.staging import staged
 
 REGISTERS = 64
 BAND_ROWS = 4
-#: A bucket compares each member with this many of its members, which is all pairs if it has no more than one over.
-#: Larger buckets are split until their classes are known.
+#: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
+#: Buckets of up to this many members then compare all pairs between their classes; larger ones are split first.
+SMALL = 64
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -155,38 +156,33 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare: each member of a bucket with a few of other classes, ``a, b``.
+def _pairs(members: DataFrame, small: int) -> DataFrame:
+    """Pairs to compare, ``a, b``: in buckets of up to ``small`` members all between classes.
 
-    The few are one text each of different classes.  In every second band they
-    are those that most other texts agree with, else random ones.
+    In larger ones, each member meets one text of each of a few other classes.
+    In every second band these are texts that most others agree with, else random ones.
     """
     rank = F.when(F.col("start") % 2 == 0, -F.col("company")).otherwise(F.xxhash64("digest", "bucket"))
-    heads = members.groupBy("bucket", "component").agg(F.min(F.struct(rank.alias("rank"), "digest")).alias("head"))
+    heads = members.where(F.col("n") > small).groupBy("bucket", "component").agg(F.min(F.struct(rank.alias("rank"), "digest")).alias("head"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("head"))
     hubs = heads.withColumn("place", place).where(F.col("place") <= HUBS)
     hubs = hubs.select("bucket", F.col("component").alias("other"), F.col("head.digest").alias("hub"))
-    pairs = members.join(hubs, "bucket").where("component <> other")
+    every = members.where(F.col("n") <= small).select("bucket", F.col("component").alias("other"), F.col("digest").alias("hub"))
+    pairs = members.join(hubs.union(every), "bucket").where("component <> other")
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
-def _split(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the texts of large buckets that hold several classes out again, by each further band.
-
-    Bands are taken in a circle from a bucket's first one, so each set of bands
-    is reached once from each of its members at most.
-    """
+def _unsettled(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
+    """Buckets that hold several classes after the first comparison; the texts of large ones dealt out by each later band."""
     known = components.select(F.col("node").alias("digest"), F.col("component").alias("found"))
     members = members.where(F.col("n") > HUBS + 1).join(known, "digest", "left")
-    members = members.withColumn("component", F.coalesce("found", "digest")).drop("found", "n")
+    members = members.withColumn("component", F.coalesce("found", "digest")).drop("found")
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = members.join(mixed.where("low <> high").select("bucket"), "bucket")
-    n_bands = REGISTERS // BAND_ROWS
-    later = F.filter(F.sequence(F.lit(1), F.lit(n_bands - 1)), lambda step: step > F.col("steps"))
-    rows = members.join(bands, "digest").withColumn("step", F.explode(later))
-    hashed = F.xxhash64("bucket", "step", F.get("bands", (F.col("start") + F.col("step")) % n_bands))
-    rows = rows.select("digest", "component", "company", "start", F.col("step").alias("steps"), hashed.alias("bucket"))
-    return _shared(rows)
+    large = members.where(F.col("n") > SMALL).drop("n").join(bands, "digest")
+    dealt = large.select("*", F.posexplode("bands").alias("band", "hash")).where("band > start")
+    dealt = dealt.withColumn("bucket", F.xxhash64("bucket", "band", "hash")).drop("bands", "band", "hash")
+    return members.where(F.col("n") <= SMALL).unionByName(_shared(dealt))
 
 
 def near_duplicate_classes(
@@ -197,8 +193,9 @@ def near_duplicate_classes(
     ``class_id`` is the smallest id in the class.  Equal texts always share a
     class, empty and null ones too; different texts share one if a chain of
     pairs of at least the given similarity joins them.  Copies are compared
-    once.  A pair of exactly that similarity shares a bucket with a probability
-    of 0.9998.
+    once.  A pair of exactly that similarity agrees in a band with a probability
+    of 0.9998, and in two with 0.997.  Only where more than ``SMALL`` different
+    texts of several classes agree in two bands is each compared with a few others.
 
     Every row gets a class, also rows that share an id; rows with a null id
     take part, and a class of such rows only has a null ``class_id``.  Other
@@ -212,7 +209,7 @@ def near_duplicate_classes(
     # Different texts, each known by its digest.
     distinct = staged(sketched.groupBy("digest").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "texts")
     rows = distinct.select("digest", F.posexplode("bands").alias("start", "hash"))
-    rows = rows.select("digest", "start", F.lit(0).alias("steps"), F.xxhash64("start", "hash").alias("bucket"))
+    rows = rows.select("digest", "start", F.xxhash64("start", "hash").alias("bucket"))
     members = staged(_shared(rows), "buckets")
     company = staged(members.groupBy("digest").agg(F.sum("n").alias("company")), "company")
     members = members.join(company, "digest").withColumn("component", F.col("digest"))
@@ -224,15 +221,15 @@ def near_duplicate_classes(
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("right"))
 
-    links = None
-    while links is None or not members.isEmpty():
-        pairs = staged(_hub_pairs(members), "pairs")
-        alike = pairs.join(left, "a").join(right, "b").where(_overlap("left", "right") >= similarity).select("a", "b")
-        # Texts of one class stay linked through the class's smallest member.
-        links = staged(alike if links is None else alike.union(links), "links")
-        components = connected_components(links)
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
-        members = staged(_split(members, distinct.select("digest", "bands"), components), "buckets")
+    def alike(members: DataFrame, small: int) -> DataFrame:
+        pairs = staged(_pairs(members, small), "pairs")
+        return pairs.join(left, "a").join(right, "b").where(_overlap("left", "right") >= similarity).select("a", "b")
+
+    components = connected_components(alike(members, HUBS + 1))
+    members = staged(_unsettled(members, distinct.select("digest", "bands"), components), "buckets")
+    # Texts of one class stay linked through its smallest member.
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(alike(members, SMALL).union(known))
 
     named = distinct.select("digest", "first_id").join(components, F.col("digest") == F.col("node"), "left")
     named = staged(named.select("digest", "first_id", F.coalesce("component", "digest").alias("component")), "classes")
