@@ -10,10 +10,10 @@ Jaccard similarity.  Points are drawn in order of time and only until no
 register can still change.
 
 Texts that agree in a whole band of registers share a bucket.  There each is
-compared exactly, by the overlap of the multisets, with a few of the others.  If
-that leaves a bucket in several classes, all pairs between them are compared in a
-small bucket, and the texts of a large one are dealt out again by a second band
-they agree in.
+compared exactly, by the overlap of the multisets, with a few of the others, which
+joins most copies.  If that leaves a bucket in several classes, every text outside
+its largest class is compared with every other text of the bucket, in blocks of
+bounded size.  Large buckets are first dealt out by a second band that texts agree in.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -34,8 +34,8 @@ REGISTERS = 64
 BAND_ROWS = 4
 #: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
-#: Buckets of up to this many members then compare all pairs between their classes; larger ones are split first.
-SMALL = 64
+#: A block holds about this many texts, and as many that are compared with them.
+BLOCK = 64
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -132,7 +132,7 @@ def _multisets(words: int):
                 codes = (codes >> np.uint64(32)).astype(np.uint32)
                 ends = np.cumsum(np.bincount(np.repeat(doc, counts), minlength=len(part)))
                 sets = [np.sort(x).tobytes() for x in np.split(codes, ends[:-1])]
-                yield pd.DataFrame({"member": part["id"].array, "shingles": sets})
+                yield pd.DataFrame({"digest": part["digest"].array, "shingles": sets})
 
     return run
 
@@ -150,39 +150,93 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype="float64")
 
 
+def _matches(similarity: float):
+    """Compare the texts of a block: a link from each query to one text of each other class that is similar enough."""
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(x, np.uint32) for x in block["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, place = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum(sizes)
+        seen = np.zeros(len(place), bool)
+        found = []
+        for query in np.flatnonzero(block["is_query"]):
+            own = place[ends[query] - sizes[query] : ends[query]]
+            seen[own] = True
+            both = np.bincount(owner[seen[place]], minlength=len(sets))
+            seen[own] = False
+            near = both >= similarity * np.maximum(sizes + sizes[query] - both, 1)
+            near &= (block["component"] != block["component"].iat[query]).to_numpy()
+            texts = block[near].drop_duplicates("component")["digest"]
+            found.append(pd.DataFrame({"a": block["digest"].iat[query], "b": texts}))
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
+
+    return run
+
+
 def _shared(rows: DataFrame) -> DataFrame:
     """Rows of buckets with several members, with the number of members as ``n``."""
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     return rows.join(sizes, "bucket")
 
 
-def _pairs(members: DataFrame, small: int) -> DataFrame:
-    """Pairs to compare, ``a, b``: in buckets of up to ``small`` members all between classes.
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each text and a few others of its bucket.
 
-    In larger ones, each member meets one text of each of a few other classes.
     In every second band these are texts that most others agree with, else random ones.
     """
     rank = F.when(F.col("start") % 2 == 0, -F.col("company")).otherwise(F.xxhash64("digest", "bucket"))
-    heads = members.where(F.col("n") > small).groupBy("bucket", "component").agg(F.min(F.struct(rank.alias("rank"), "digest")).alias("head"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("head"))
-    hubs = heads.withColumn("place", place).where(F.col("place") <= HUBS)
-    hubs = hubs.select("bucket", F.col("component").alias("other"), F.col("head.digest").alias("hub"))
-    every = members.where(F.col("n") <= small).select("bucket", F.col("component").alias("other"), F.col("digest").alias("hub"))
-    pairs = members.join(hubs.union(every), "bucket").where("component <> other")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "digest"))
+    hubs = members.withColumn("rank", rank).withColumn("place", place).where(F.col("place") <= HUBS)
+    pairs = members.join(hubs.select("bucket", F.col("digest").alias("hub")), "bucket").where("digest <> hub")
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes; buckets of the same texts count once.
+
+    Adds the bucket's size ``n``, the number of texts outside its largest class as
+    ``others``, and whether the text is one of these as ``is_other``.
+    """
+    classes = members.groupBy("bucket", "start", "component")
+    classes = classes.agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("texts"))
+    largest = F.max(F.struct("size", "component")).alias("largest")
+    buckets = classes.groupBy("bucket", "start").agg(F.sum("size").alias("n"), F.bit_xor("texts").alias("texts"), largest)
+    # The earliest band stays, as it has the most later ones.
+    buckets = buckets.where("n > largest.size").groupBy("texts", "n").agg(F.min(F.struct("start", "bucket", "largest")).alias("of"))
+    others = F.col("n") - F.col("of.largest.size")
+    buckets = buckets.select("of.bucket", "n", others.alias("others"), F.col("of.largest.component").alias("most"))
+    return members.drop("n").join(buckets, "bucket").withColumn("is_other", F.col("component") != F.col("most")).drop("most")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Cut buckets into a grid of blocks in which each text outside the largest class meets each text of the bucket.
+
+    A text lies in one row of the grid, in all columns.  One outside the largest class
+    is also a query in one column, in all rows.
+    """
+    rows, columns = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "others"))
+    row, column = (F.pmod(F.xxhash64("digest"), n).cast("int") for n in (rows, F.greatest(columns, F.lit(1))))
+
+    def cell(r: Column, c: Column, is_query: Column) -> Column:
+        return F.struct(r.alias("row"), c.alias("column"), is_query.alias("is_query"))
+
+    along = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: cell(row, c, F.col("is_other") & (c == column)))
+    down = F.transform(F.filter(F.sequence(F.lit(0), rows - 1), lambda r: r != row), lambda r: cell(r, column, F.lit(True)))
+    cells = F.when(F.col("is_other"), F.concat(along, down)).otherwise(along)
+    return members.select("bucket", "digest", "component", F.explode(cells).alias("cell")).select("bucket", "digest", "component", "cell.*")
+
+
 def _unsettled(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets that hold several classes after the first comparison; the texts of large ones dealt out by each later band."""
+    """Buckets that still hold several classes; the texts of large ones dealt out by each later band they agree in."""
     known = components.select(F.col("node").alias("digest"), F.col("component").alias("found"))
-    members = members.where(F.col("n") > HUBS + 1).join(known, "digest", "left")
-    members = members.withColumn("component", F.coalesce("found", "digest")).drop("found")
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low <> high").select("bucket"), "bucket")
-    large = members.where(F.col("n") > SMALL).drop("n").join(bands, "digest")
+    members = members.where(F.col("n") > HUBS + 1).select("bucket", "digest", "start").join(known, "digest", "left")
+    members = staged(_mixed(members.withColumn("component", F.coalesce("found", "digest")).drop("found")), "mixed")
+    large = members.where(F.col("n") > BLOCK).select("bucket", "digest", "start", "component").join(bands, "digest")
     dealt = large.select("*", F.posexplode("bands").alias("band", "hash")).where("band > start")
-    dealt = dealt.withColumn("bucket", F.xxhash64("bucket", "band", "hash")).drop("bands", "band", "hash")
-    return members.where(F.col("n") <= SMALL).unionByName(_shared(dealt))
+    dealt = dealt.select("digest", "start", "component", F.xxhash64("bucket", "band", "hash").alias("bucket"))
+    return members.where(F.col("n") <= BLOCK).unionByName(_mixed(dealt))
 
 
 def near_duplicate_classes(
@@ -194,8 +248,8 @@ def near_duplicate_classes(
     class, empty and null ones too; different texts share one if a chain of
     pairs of at least the given similarity joins them.  Copies are compared
     once.  A pair of exactly that similarity agrees in a band with a probability
-    of 0.9998, and in two with 0.997.  Only where more than ``SMALL`` different
-    texts of several classes agree in two bands is each compared with a few others.
+    of 0.9998, and in two, as buckets of more than ``BLOCK`` texts need, with 0.997.
+    Every pair that agrees so is compared unless other links join it already.
 
     Every row gets a class, also rows that share an id; rows with a null id
     take part, and a class of such rows only has a null ``class_id``.  Other
@@ -212,24 +266,23 @@ def near_duplicate_classes(
     rows = rows.select("digest", "start", F.xxhash64("start", "hash").alias("bucket"))
     members = staged(_shared(rows), "buckets")
     company = staged(members.groupBy("digest").agg(F.sum("n").alias("company")), "company")
-    members = members.join(company, "digest").withColumn("component", F.col("digest"))
 
     # The texts to compare grow with the corpus, so they are never broadcast.
-    keyed = texts.withColumn("id", digest)
-    wanted = keyed.join(company.hint("shuffle_merge"), F.col("id") == company["digest"]).dropDuplicates(["id"])
-    sets = staged(wanted.select("id", "text").mapInPandas(_multisets(words), "member binary, shingles binary"), "shingles")
-    left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("right"))
-
-    def alike(members: DataFrame, small: int) -> DataFrame:
-        pairs = staged(_pairs(members, small), "pairs")
-        return pairs.join(left, "a").join(right, "b").where(_overlap("left", "right") >= similarity).select("a", "b")
-
-    components = connected_components(alike(members, HUBS + 1))
-    members = staged(_unsettled(members, distinct.select("digest", "bands"), components), "buckets")
+    keyed = texts.select(digest.alias("digest"), "text")
+    wanted = keyed.join(company.hint("shuffle_merge"), "digest").dropDuplicates(["digest"])
+    sets = staged(wanted.select("digest", "text").mapInPandas(_multisets(words), "digest binary, shingles binary"), "shingles")
+
+    pairs = staged(_first_pairs(members.join(company, "digest")), "pairs")
+    left, right = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
+    links = pairs.join(left, "a").join(right, "b").where(_overlap("a_shingles", "b_shingles") >= similarity)
+    components = connected_components(links.select("a", "b"))
+
+    blocks = staged(_blocks(_unsettled(members, distinct.select("digest", "bands"), components)), "blocks")
+    compared = blocks.join(sets, "digest").groupBy("bucket", "row", "column")
+    links = compared.applyInPandas(_matches(similarity), "a binary, b binary")
     # Texts of one class stay linked through its smallest member.
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(alike(members, SMALL).union(known))
+    components = connected_components(links.union(known))
 
     named = distinct.select("digest", "first_id").join(components, F.col("digest") == F.col("node"), "left")
     named = staged(named.select("digest", "first_id", F.coalesce("component", "digest").alias("component")), "classes")
