@@ -74,6 +74,15 @@ def symbol_window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_window(aggregates.symbol_window_summary(_ticks(spark, tables_dir)))
 
 
+def symbol_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window measures beside each symbol's issuer, venue and currency, null for spellings that the listing lacks."""
+    listing = read_symbols(spark, tables_dir).select("symbol", "issuer", "venue", "currency")
+    summary = symbol_window_summary(spark, tables_dir)
+    measures = [c for c in summary.columns if c not in ("window_start", "window_end", "symbol")]
+    joined = summary.join(listing, "symbol", "left")
+    return joined.select("window_start", "window_end", "symbol", "issuer", "venue", "currency", *measures)
+
+
 def _changes(spark: SparkSession, tables_dir: str, op) -> DataFrame:
     ticks = read_quote_ticks(spark, tables_dir).select("tick_id", "symbol", "ts", "open", "close")
     return op(ticks).select("tick_id", "symbol", "ts", "change")

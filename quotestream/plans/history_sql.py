@@ -166,6 +166,11 @@ SYMBOL_WINDOW_SUMMARY_SQL = f"""
     FROM ({_windowed("symbol, open, close, volume", "symbol IS NOT NULL")})
     GROUP BY ALL"""
 
+SYMBOL_LISTING_SUMMARY_SQL = f"""
+    SELECT w.window_start, w.window_end, w.symbol, s.issuer, s.venue, s.currency,
+           w.n_ticks, w.sma, w.avg_open, w.total_volume, w.gain, w.loss
+    FROM ({SYMBOL_WINDOW_SUMMARY_SQL}) AS w LEFT JOIN symbols AS s ON w.symbol = s.symbol"""
+
 WINDOW_LEADERS_SQL = f"""
     SELECT COALESCE(p.window_start, v.window_start) AS window_start,
            COALESCE(p.window_end, v.window_end) AS window_end,

@@ -91,6 +91,11 @@ def window_summary_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, laten
     return aggregates.symbol_window_summary(_arrival_ticks(lines, lateness), w)
 
 
+def rank_by_volume_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
+    """Total volume per window and symbol; the writer ranks each closed window, which a stream itself cannot."""
+    return aggregates.trading_volume(decode_volume(lines.withWatermark("arrival_ts", lateness)), w)
+
+
 def top_volume_event_time_stream(
     lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = EVENT_LATENESS
 ) -> DataFrame:
@@ -133,12 +138,15 @@ def window_writer(
 
     ``kind`` is a measure column (``sma``, ``rsi``) for ``(symbol,value)``
     lines, ``report`` for the one-line ``message`` of each window, or
-    ``table`` for Parquet only.  Every write replaces exactly the windows the
+    ``table`` for Parquet only, and ``ranked`` for Parquet with each symbol's
+    ``rank`` by total volume.  A window closes whole in one micro-batch.  Every write replaces exactly the windows the
     micro-batch holds, so replays after a failure or a restart are idempotent.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if kind == "table":
+        if kind == "ranked":
+            batch = ranking.rank_symbols(batch, "total_volume")
+        if kind in TABLE_KINDS:
             _table_output(batch, output_dir, columns, batch_id)
             return
         if table_dir is None:
@@ -156,12 +164,15 @@ def window_writer(
 
 
 _WINDOW = ["window_start", "window_end"]
+#: Kinds of output that are Parquet tables only.
+TABLE_KINDS = ("table", "ranked")
 JOBS: dict[str, tuple[Callable[..., DataFrame], str, list[str]]] = {
     "moving_average": (moving_average_stream, "sma", [*_WINDOW, "symbol", "sma"]),
     "max_profit": (max_profit_stream, "report", [*_WINDOW, "symbol", "profit"]),
     "rsi": (rsi_stream, "rsi", [*_WINDOW, "symbol", "rsi"]),
     "rsi_bounded": (rsi_bounded_stream, "rsi", [*_WINDOW, "symbol", "rsi"]),
     "top_volume": (top_volume_stream, "report", [*_WINDOW, "symbol", "total_volume"]),
+    "rank_by_volume": (rank_by_volume_stream, "ranked", [*_WINDOW, "symbol", "total_volume", "rank"]),
     "window_summary": (window_summary_stream, "table", SUMMARY_COLUMNS),
     "top_volume_event_time": (top_volume_event_time_stream, "table", [*_WINDOW, "symbol", "total_volume"]),
 }

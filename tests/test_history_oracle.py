@@ -18,6 +18,7 @@ CASES = [
     ("net_profit", history_sql.NET_PROFIT_SQL),
     ("gain_loss_totals", history_sql.GAIN_LOSS_TOTALS_SQL),
     ("symbol_window_summary", history_sql.SYMBOL_WINDOW_SUMMARY_SQL),
+    ("symbol_listing_summary", history_sql.SYMBOL_LISTING_SUMMARY_SQL),
     ("bar_change", history_sql.BAR_CHANGE_SQL),
     ("gain_bars", history_sql.GAIN_BARS_SQL),
     ("loss_bars", history_sql.LOSS_BARS_SQL),
