@@ -35,7 +35,7 @@ BAND_ROWS = 4
 #: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
 #: A block holds about this many texts, and as many that are compared with them.
-BLOCK = 64
+BLOCK = 256
 
 
 def _unit(x: np.ndarray) -> np.ndarray:

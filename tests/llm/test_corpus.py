@@ -100,8 +100,9 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
-def test_pairs_are_found_among_many_half_alike_texts(spark):
+def test_pairs_are_found_among_many_half_alike_texts(spark, monkeypatch):
     """Texts that share most of a long passage fall in the same large buckets; each is a near-duplicate of one other only."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)  # several blocks for each bucket
     rng = random.Random(5)
     shared = " ".join(f"w{rng.randrange(900)}" for _ in range(200))
     texts = []
