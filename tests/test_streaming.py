@@ -108,6 +108,23 @@ def test_report_streams_keep_a_table_and_one_line_per_window(spark, scratch_dir)
     assert per_window.count() == len(want)
 
 
+def test_volume_ranks_of_closed_windows_survive_restart(spark, scratch_dir):
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    for files in (FIRST, SECOND):
+        for name, minutes, lines in files:
+            _land(feed, name, minutes, lines)
+        jobs.start_job(spark, "rank_by_volume", feed, out, f"{scratch_dir}/ck", available_now=True).awaitTermination()
+    rows = spark.read.parquet(out).select(F.unix_timestamp("window_start").alias("start"), "rank", "symbol", "total_volume")
+    got = sorted(((r.start - int(BASE.timestamp())) // 60, r.rank, r.symbol, r.total_volume) for r in rows.collect())
+    assert got == [
+        (-5, 1, "AAA", 40.0), (-5, 2, "BBB", 20.0),
+        (0, 1, "AAA", 40.0), (0, 2, "BBB", 25.0), (0, 3, "bbb ", 1.0),
+        (5, 1, "BBB", 5.0), (5, 2, "AAA", 1.0), (5, 3, "bbb ", 1.0),
+        (10, 1, "CCC", 7.0), (10, 2, "AAA", 1.0),
+        (15, 1, "CCC", 7.0),
+    ]
+
+
 def _quote_time_walk(files, lag_files):
     """Leaders per closed window when each file is one micro-batch.
 
