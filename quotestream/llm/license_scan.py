@@ -51,19 +51,26 @@ TEMPLATES = (
 )
 
 
-def word_bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words; words are separated by spaces and compared by letters and digits, without case.
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, with one space between them; only letters and digits count.
 
-    A full stop before a digit, as in version numbers, belongs to the word.
+    Any white space separates words, also a line break.  A full stop before a
+    digit, as in version numbers, belongs to the word.
     """
-    words = F.split(F.regexp_replace(F.lower(text), r"\.(?![0-9])|[^\p{L}\p{N}. ]", ""), " ")
+    kept = F.regexp_replace(F.lower(text), r"\.(?![0-9])|[^\p{L}\p{N}.\s\p{Z}]", "")
+    return F.trim(F.regexp_replace(kept, r"[\s\p{Z}]+", " "))
+
+
+def word_bigrams(plain: Column) -> Column:
+    """Distinct pairs of neighbouring words of a text from ``plain_words``."""
+    words = F.split(plain, " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
 
-def spaces(text: Column) -> Column:
-    """How many pairs of neighbouring words a text has, repeats included."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def spaces(plain: Column) -> Column:
+    """How many pairs of neighbouring words a text from ``plain_words`` has, repeats included."""
+    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: float = 0.8) -> DataFrame:
@@ -76,14 +83,14 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(n, t) for n, t in TEMPLATES], "licence string, notice string")
-    sized = listed.select("licence", word_bigrams(F.col("notice")), spaces(F.col("notice"))).collect()
+    sized = listed.select("licence", word_bigrams(plain_words(F.col("notice"))), spaces(plain_words(F.col("notice")))).collect()
     templates = [(i, name, list(bigrams), size) for i, (name, bigrams, size) in enumerate(sized)]
     low, high = at_least / (2 - at_least), (2 - at_least) / at_least
     least, most = min(t[3] for t in templates) * low, max(t[3] for t in templates) * high
 
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")
-    passages = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), line.alias("passage")))
-    whole = F.struct(F.lit(0).alias("line"), F.col(text_col).alias("passage"))
+    passages = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), plain_words(line).alias("passage")))
+    whole = F.struct(F.lit(0).alias("line"), plain_words(F.col(text_col)).alias("passage"))
     passages = F.when(F.size(lines) > 1, F.array_append(passages, whole)).otherwise(passages)
     near = F.filter(passages, lambda p: spaces(p["passage"]).between(F.lit(least), F.lit(most)))
     rows = docs.select(F.col(id_col).alias("id"), F.explode(near).alias("p")).select("id", "p.*")

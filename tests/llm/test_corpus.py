@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -209,6 +210,13 @@ def test_licence_notices(spark):
     assert {(r.id, r.line, r.licence) for r in license_scan.scan_licences(docs).collect()} == {(0, 2, "CC-BY-NC-4.0"), (1, 1, "MIT")}
 
 
+def test_licence_notices_with_any_white_space(spark):
+    permission = next(t for _, t in license_scan.TEMPLATES if t.startswith("Permission"))
+    texts = ["    Released under the MIT License.", "Released\tunder\tthe\tMIT\tLicense.", textwrap.fill(permission, 80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.id, r.licence) for r in license_scan.scan_licences(docs).collect()} == {(i, "MIT") for i in range(3)}
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 64))
