@@ -1,14 +1,20 @@
-"""Finding licence notices: each passage against licence templates, by Dice coefficient over word bigrams.
-
-A passage is a line of a text, or the whole text.  With ``a`` and ``b`` bigrams,
-two texts can reach a coefficient of ``t`` only if ``a`` is at least
-``b * t / (2 - t)`` and at most ``b * (2 - t) / t``, so most passages are passed
-over by their number of words alone.  A pair that a passage repeats counts each
-time in its size and once in what it shares.
+"""Finding licence notices: runs of neighbouring words against licence templates, by Dice coefficient over word bigrams.
+
+A notice may stand anywhere in a text, also within a line or over several lines.
+With ``a`` and ``b`` bigrams, a run can reach a coefficient of ``t`` only if it has
+at least ``b * t / (2 - t)`` of the template's bigrams and at most ``b * (2 - t) / t``
+in all.  So every notice holds one of a template's rarer bigrams, and texts without
+any are passed over.  A pair that a run repeats counts each time in its size and
+once in what it shares.  Where runs overlap, the one stays that has most shared
+bigrams, less those that only one side has.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,63 +55,130 @@ TEMPLATES = (
     ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
     ("All-rights-reserved", "All rights reserved."),
 )
+#: Texts with more matching word pairs are searched in parts of this many.
+PART_HITS = 500
 
 
 def plain_words(text: Column) -> Column:
-    """The words of a text in lower case, with one space between them; only letters and digits count.
+    """The words of a text in lower case; only their letters and digits count.
 
-    Any white space separates words, also a line break.  A full stop before a
-    digit, as in version numbers, belongs to the word.
+    Any white space separates words.  A full stop before a digit, as in version
+    numbers, belongs to the word.
     """
     kept = F.regexp_replace(F.lower(text), r"\.(?![0-9])|[^\p{L}\p{N}.\s\p{Z}]", "")
-    return F.trim(F.regexp_replace(kept, r"[\s\p{Z}]+", " "))
+    return F.filter(F.split(kept, r"[\s\p{Z}]+"), lambda word: word != "")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _anchors(pairs: list[str], least: int) -> list[str]:
+    """So many of a notice's pairs that a run with ``least`` of them has one; long words are rarer, so they go first."""
+    distinct = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+    return distinct[: len(distinct) - least + 1]
+
+
+def _anchor_pattern(anchors: set[str]) -> str:
+    """A pattern for raw lower-case texts that finds at least the places where one of the pairs stands."""
+    other = r"[^\p{L}\p{N}]"
+    spelled = [f"{other}++".join(f"{other}*+".join(c for c in word if c.isalnum()) for word in pair.split(" ")) for pair in sorted(anchors)]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(spelled)})"
+
+
+def _runs(hits: Column, notice: Column, at_least: float) -> Column:
+    """For each hit the closest run that starts there, if it is close enough to the notice."""
+
+    def from_hit(mine: Column, hit: Column, i: Column) -> Column:
+        ahead = F.filter(F.slice(mine, i + 1, notice["most"]), lambda h: h["place"] - hit["place"] < notice["most"])
+
+        def run(near: Column, last: Column, j: Column) -> Column:
+            both = F.size(F.array_distinct(F.slice(near["pair"], F.lit(1), j + 1)))
+            score = 2 * both / (last["place"] - hit["place"] + 1 + notice["size"])
+            return F.struct(
+                score.alias("score"),
+                (3 * both - (last["place"] - hit["place"] + 1) - notice["size"]).alias("gain"),
+                (-notice["number"]).alias("order"),
+                (-hit["place"]).alias("start"),
+                last["place"].alias("end"),
+                hit["line"].alias("line"),
+                notice["licence"].alias("licence"),
+            )
+
+        return _let(ahead, lambda near: F.array_max(F.transform(near, lambda last, j: run(near, last, j))))
+
+    mine = F.filter(hits, lambda h: F.array_contains(notice["pairs"], h["pair"]))
+    runs = _let(mine, lambda m: F.transform(m, lambda hit, i: from_hit(m, hit, i)))
+    enough = F.size(F.array_intersect(notice["pairs"], hits["pair"])) >= notice["least"]
+    return F.when(enough, F.filter(runs, lambda r: r["score"] >= at_least)).otherwise(F.filter(runs, lambda r: F.lit(False)))
 
 
-def word_bigrams(plain: Column) -> Column:
-    """Distinct pairs of neighbouring words of a text from ``plain_words``."""
-    words = F.split(plain, " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+def _outdone(run: Column, runs: Column) -> Column:
+    """Whether better runs cover two of three places of a run: its first, middle and last."""
+    rank = lambda r: F.struct(r["gain"], r["score"], r["order"], r["start"])
+    first, last = -run["start"], run["end"]
 
+    def covered(better: Column, place: Column) -> Column:
+        return F.exists(better, lambda r: (-r["start"] <= place) & (place <= r["end"])).cast("int")
 
-def spaces(plain: Column) -> Column:
-    """How many pairs of neighbouring words a text from ``plain_words`` has, repeats included."""
-    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
+    near = F.filter(runs, lambda r: (-r["start"] <= last) & (first <= r["end"]) & (rank(r) > rank(run)))
+    places = (first, F.floor((first + last) / 2), last)
+    return _let(near, lambda better: sum((covered(better, p) for p in places[1:]), covered(better, places[0])) >= 2)
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: float = 0.8) -> DataFrame:
-    """Licence notices in each text: ``id, line, licence, score``, the best template for each passage.
+    """Licence notices in each text: ``id, line, licence, score``, the best template for each notice.
 
-    ``line`` counts from 1 and is 0 for a notice that is the whole text of
-    several lines.  Ties go to the template listed first.  Null and empty texts
-    have no notices, every row is scanned by itself, also rows that share an id,
-    and an empty table gives an empty result.
+    ``line`` is the line on which the notice starts, counted from 1.  Ties go to
+    the template listed first.  Null and empty texts have no notices, every row is
+    scanned by itself, also rows that share an id, and an empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(n, t) for n, t in TEMPLATES], "licence string, notice string")
-    sized = listed.select("licence", word_bigrams(plain_words(F.col("notice"))), spaces(plain_words(F.col("notice")))).collect()
-    templates = [(i, name, list(bigrams), size) for i, (name, bigrams, size) in enumerate(sized)]
-    low, high = at_least / (2 - at_least), (2 - at_least) / at_least
-    least, most = min(t[3] for t in templates) * low, max(t[3] for t in templates) * high
-
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")
-    passages = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line"), plain_words(line).alias("passage")))
-    whole = F.struct(F.lit(0).alias("line"), plain_words(F.col(text_col)).alias("passage"))
-    passages = F.when(F.size(lines) > 1, F.array_append(passages, whole)).otherwise(passages)
-    near = F.filter(passages, lambda p: spaces(p["passage"]).between(F.lit(least), F.lit(most)))
-    rows = docs.select(F.col(id_col).alias("id"), F.explode(near).alias("p")).select("id", "p.*")
-    rows = rows.select("id", "line", spaces(F.col("passage")).alias("size"), word_bigrams(F.col("passage")).alias("bigrams"))
-
-    scores = [
-        F.when(
-            F.col("size").between(F.lit(size * low - 1e-9), F.lit(size * high + 1e-9)),
-            F.struct(
-                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, bigrams)))) / (F.col("size") + size)).alias("score"),
-                F.lit(-i).alias("order"),
-                F.lit(name).alias("licence"),
-            ),
-        )
-        for i, name, bigrams, size in templates
-    ]
-    best = rows.select("id", "line", F.greatest(*scores).alias("best"))
-    return best.where(F.col("best.score") >= at_least).select("id", "line", "best.licence", "best.score")
+    found = [(r.licence, [" ".join(p) for p in pairwise(r.words)]) for r in listed.select("licence", plain_words(F.col("notice")).alias("words")).collect()]
+    known = sorted({p for _, pairs in found for p in pairs})
+    number = {p: i + 1 for i, p in enumerate(known)}
+    notices, anchors = [], set()
+    for i, (licence, pairs) in enumerate(found):
+        least = math.ceil(len(pairs) * at_least / (2 - at_least) - 1e-9)
+        most = math.floor(len(pairs) * (2 - at_least) / at_least + 1e-9)
+        anchors.update(_anchors(pairs, least))
+        values = {"number": i, "licence": licence, "size": len(pairs), "least": least, "most": most}
+        numbers = F.array(*[F.lit(number[p]) for p in sorted(set(pairs))])
+        notices.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()], numbers.alias("pairs")))
+    longest = max(math.floor(len(pairs) * (2 - at_least) / at_least + 1e-9) for _, pairs in found)
+
+    # Few texts hold an anchor; only these are cut into words.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.where(F.lower("text").rlike(_anchor_pattern(anchors)))
+    lines = F.transform(
+        F.split("text", r"\r?\n"),
+        lambda line, i: F.transform(plain_words(line), lambda word: F.struct((i + 1).alias("line"), word.alias("word"))),
+    )
+    words = rows.select("id", F.flatten(lines).alias("words"))
+
+    def hit(word: Column, following: Column) -> Column:
+        pair = F.concat(word["word"], F.lit(" "), following["word"])
+        return F.struct(word["line"].alias("line"), F.array_position(F.array(*map(F.lit, known)), pair).cast("int").alias("pair"))
+
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), hit)
+    hits = F.transform(pairs, lambda p, i: F.struct(i.alias("place"), p["line"].alias("line"), p["pair"].alias("pair")))
+    hits = words.select("id", F.filter(hits, lambda h: h["pair"] > 0).alias("hits"))
+
+    # Long texts go on in parts of bounded size.  What is kept of a run depends on runs that overlap it, so parts overlap too.
+    margin = 2 * longest
+    part = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("hits") - 1) / PART_HITS).cast("int")),
+        lambda k: F.struct(
+            F.element_at("hits", F.least(k * PART_HITS + 1, F.size("hits")))["place"].alias("first"),
+            F.coalesce(F.get("hits", (k + 1) * PART_HITS)["place"], F.lit(2**31 - 1)).alias("next"),
+            F.slice("hits", F.greatest(k * PART_HITS - margin, F.lit(0)) + 1, F.lit(PART_HITS + 2 * margin)).alias("hits"),
+        ),
+    )
+    parts = hits.where(F.size("hits") > 0).select("id", F.explode(part).alias("part")).select("id", "part.*")
+    runs = F.flatten(F.transform(F.array(*notices), lambda notice: _runs(F.col("hits"), notice, at_least)))
+    runs = parts.select("id", "first", "next", runs.alias("runs"))
+    kept = F.filter("runs", lambda r: (-r["start"] >= F.col("first")) & (-r["start"] < F.col("next")) & ~_outdone(r, F.col("runs")))
+    return runs.select("id", F.explode(kept).alias("run")).select("id", "run.line", "run.licence", "run.score")

@@ -210,6 +210,21 @@ def test_licence_notices(spark):
     assert {(r.id, r.line, r.licence) for r in license_scan.scan_licences(docs).collect()} == {(0, 2, "CC-BY-NC-4.0"), (1, 1, "MIT")}
 
 
+def test_licence_notices_within_longer_texts(spark):
+    notice = {name: text for name, text in license_scan.TEMPLATES if len(text) > 200}
+    texts = [
+        "MIT License\n\nCopyright (c) someone\n\n" + textwrap.fill(notice["MIT"], 70) + "\n\nThe software is provided as is.",
+        textwrap.fill(notice["GPL-3.0"], 70, initial_indent="# ", subsequent_indent="# ") + "\nimport os\n" * 50,
+        "This page belongs to the team and may change. Released under the MIT License. Its pictures are licensed under CC BY 4.0.",
+        "All rights reserved. " * 1200,
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = Counter((r.id, r.line, r.licence) for r in license_scan.scan_licences(docs).collect())
+    once = [(0, 5, "MIT"), (1, 1, "GPL-3.0"), (2, 1, "MIT"), (2, 1, "CC-BY-4.0"), (4, 1, "LGPL-3.0")]
+    assert found == dict.fromkeys(once, 1) | {(3, 1, "All-rights-reserved"): 1200}
+
+
 def test_licence_notices_with_any_white_space(spark):
     permission = next(t for _, t in license_scan.TEMPLATES if t.startswith("Permission"))
     texts = ["    Released under the MIT License.", "Released\tunder\tthe\tMIT\tLicense.", textwrap.fill(permission, 80)]
