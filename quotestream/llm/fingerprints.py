@@ -27,18 +27,36 @@ _CHAIN = f"(?: {_ANY}{_OTHER}{{1,3}}|{_OTHER}{{4}})(?= )"
 SHORT = 160
 
 
+def _spaced(text: Column) -> Column:
+    """The words of a text in lower case, with a space before and after each."""
+    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+
+
+def _has_chains(spaced: Column) -> Column:
+    return (F.length(spaced) >= SHORT) & F.regexp_like(spaced, F.lit(_CHAIN))
+
+
+def _hashes(signatures: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(signatures, lambda s: F.shiftrightunsigned(F.xxhash64(s), 24))))
+
+
+def _single_words(spaced: Column) -> Column:
+    return F.regexp_extract_all(spaced, F.lit(" [^ ]+"), F.lit(0))
+
+
+def _fingerprint(spaced: Column) -> Column:
+    chains = F.regexp_extract_all(spaced, F.lit(_CHAIN), F.lit(0))
+    return _hashes(F.when(_has_chains(spaced), chains).otherwise(_single_words(spaced)))
+
+
 def fingerprint(text: Column) -> Column:
     """Sorted 40-bit hashes of a text's signatures.
 
     Short texts and those without any take their single words, and null and
     empty texts an empty set.  Equal texts have equal fingerprints.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
-    spaced = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
-    chains = F.regexp_extract_all(spaced, F.lit(_CHAIN), F.lit(0))
-    single = F.regexp_extract_all(spaced, F.lit(" [^ ]+"), F.lit(0))
-    signatures = F.when((F.length(spaced) >= SHORT) & F.regexp_like(spaced, F.lit(_CHAIN)), chains).otherwise(single)
-    return F.array_sort(F.array_distinct(F.transform(signatures, lambda s: F.shiftrightunsigned(F.xxhash64(s), 24))))
+    return _fingerprint(_spaced(text))
 
 
 def fingerprint_text(found: Column) -> Column:
@@ -63,22 +81,34 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, an edited version and another text, and compare the first with both.
 
-    Takes ``doc_id, text, edited, other``; null texts count as empty.
+    Takes ``doc_id, text, edited, other``; null texts count as empty.  If only one
+    of two texts has chains, both are compared by their single words.
     """
-    found = docs.select(
+    versions = ("text", "edited", "other")
+    spaced = docs.select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        *[fingerprint(F.col(c)).alias(f"f_{c}") for c in ("text", "edited", "other")],
+        *[_spaced(F.col(c)).alias(c) for c in versions],
+    )
+    found = spaced.select(
+        "*",
+        *[_fingerprint(F.col(c)).alias(f"f_{c}") for c in versions],
+        *[_has_chains(F.col(c)).alias(f"c_{c}") for c in versions],
     )
+
+    def near(other: str) -> Column:
+        by_words = likeness(*[_hashes(_single_words(F.col(c))) for c in ("text", other)])
+        return F.when(F.col("c_text") != F.col(f"c_{other}"), by_words).otherwise(likeness(F.col("f_text"), F.col(f"f_{other}")))
+
     return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint_text(F.col("f_text")).alias("fingerprint"),
         fingerprint_text(F.col("f_edited")).alias("edited_fingerprint"),
-        likeness(F.col("f_text"), F.col("f_edited")).alias("near_edited"),
-        likeness(F.col("f_text"), F.col("f_other")).alias("near_next"),
+        near("edited").alias("near_edited"),
+        near("other").alias("near_next"),
     )
 
 

@@ -204,6 +204,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert pairs.count() == 1
 
 
+def test_short_and_longer_texts_can_be_alike(spark):
+    short = "the river runs past old mills and quiet gardens before it reaches a wide harbour where boats wait for morning wind and fresh rope"
+    longer = short + " while sailors mend torn nets on wooden piers"
+    docs = spark.createDataFrame([(1, short, longer, longer), (2, longer, short, None)], "doc_id long, text string, edited string, other string")
+    found = {r.doc_id: r for r in fingerprints.compare_versions(docs).collect()}
+    assert len(short) < fingerprints.SHORT < len(longer)
+    assert found[1].near_edited == found[1].near_next == found[2].near_edited > 0.7 and found[2].near_next == 0
+
+
 def test_licence_notices(spark):
     texts = ["Some text.\nLicensed under CC BY-NC 4.0.\nMore", "released under the MIT license", "no notice at all here", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
