@@ -30,8 +30,10 @@ from quotestream.llm.components import connected_components
 from quotestream.llm.hashing import mix, slices, word_hashes
 from quotestream.llm.staging import staged
 
-REGISTERS = 64
+REGISTERS = 128
 BAND_ROWS = 4
+#: Texts are sketched in batches of up to two to the power of this.
+TEXT_BITS = 10
 #: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
 #: A block holds about this many texts, and as many that are compared with them.
@@ -49,6 +51,8 @@ def shingle_counts(texts: list[str | None], words: int) -> tuple[np.ndarray, np.
     Words are separated by ASCII white space and compared in lower case.  A text of
     fewer words is one shingle; a text without words has none.
     """
+    if len(texts) > 1 << TEXT_BITS:
+        raise ValueError(f"at most {1 << TEXT_BITS} texts at once, not {len(texts)}")
     hashes, sizes = word_hashes([(t or "").lower().encode() for t in texts])
     doc = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -61,7 +65,8 @@ def shingle_counts(texts: list[str | None], words: int) -> tuple[np.ndarray, np.
     first = (place == 0) | (place <= np.repeat(sizes, sizes) - words)
     doc, shingle = doc[first], mix(shingle[first])
     # Document number and hash in one integer sort faster than two keys.
-    bits = np.uint64(max(1, len(texts).bit_length()))
+    # The number always takes as many bits, so that a text has the same hashes in every batch.
+    bits = np.uint64(TEXT_BITS)
     key = np.sort((doc.astype(np.uint64) << (np.uint64(64) - bits)) | (shingle >> bits))
     start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     counts = np.diff(np.append(start, len(key)))
@@ -247,8 +252,9 @@ def near_duplicate_classes(
     ``class_id`` is the smallest id in the class.  Equal texts always share a
     class, empty and null ones too; different texts share one if a chain of
     pairs of at least the given similarity joins them.  Copies are compared
-    once.  A pair of exactly that similarity agrees in a band with a probability
-    of 0.9998, and in two, as buckets of more than ``BLOCK`` texts need, with 0.997.
+    once.  Of pairs with a similarity of exactly 0.8, one in 20 million agrees in no
+    band, and one in a million in fewer than two, as buckets of more than ``BLOCK``
+    texts need.
     Every pair that agrees so is compared unless other links join it already.
 
     Every row gets a class, also rows that share an id; rows with a null id

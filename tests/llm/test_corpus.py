@@ -90,6 +90,23 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.03
 
 
+def test_similar_texts_agree_in_two_bands():
+    """Buckets of many texts compare only pairs that agree in a second band."""
+    pairs, rng = 4000, np.random.default_rng(4)
+    shingles = rng.integers(1, 2**63, (pairs, 100), np.uint64)
+    both = np.stack([shingles[:, :90], np.hstack([shingles[:, :80], shingles[:, 90:]])], 1).ravel()
+    registers = near_duplicates.signatures(np.repeat(np.arange(2 * pairs), 90), both, np.ones(len(both), np.int64), 2 * pairs)
+    bands = near_duplicates._band_hashes(registers)
+    assert (bands[::2] == bands[1::2]).sum(1).min() >= 2
+
+
+def test_sketches_do_not_depend_on_the_batch():
+    text = "one two three four five six seven"
+    alone, among = ([text] * n for n in (1, 300))
+    found = [near_duplicates.signatures(*near_duplicates.shingle_counts(t, 5), len(t))[0] for t in (alone, among)]
+    assert (found[0] == found[1]).all()
+
+
 def test_near_duplicates_share_a_class(spark):
     rng = random.Random(2)
     base = [" ".join(f"w{rng.randrange(900)}" for _ in range(200)) for _ in range(4)]
