@@ -13,12 +13,14 @@ from pyspark.sql.types import LongType
 
 from quotestream.llm import (
     byte_bpe,
+    lexical_search,
     license_scan,
     mixing,
     near_duplicates,
     nearest_vectors,
     quality,
     repeated_spans,
+    simhash,
     token_files,
 )
 from quotestream.session import run_dir
@@ -107,3 +109,13 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
     return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def link_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and the smallest doc_id among those it is linked with."""
+    return simhash.similar_documents(_documents(spark, tables_dir))
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
