@@ -4,22 +4,14 @@ The event-time job takes feed files one at a time in arrival order.  Before
 a file, the watermark is the latest payload time in all earlier files minus
 the allowed lateness; a tick counts in one of its windows only if that
 window ends after the watermark, and a window is final once the watermark
-passes its end.  This module states that rule as batch Spark jobs, so a
-backlog can be replayed with exact per-file semantics, and it runs the side
-stream that writes the ticks missing their windows.
-
-Structured Streaming's own aggregation is one micro-batch more lenient: its
-stateful operators drop a row only if its window ended before the watermark
-of the previous micro-batch (so that chained operators stay consistent).
-With one file per micro-batch, a tick is therefore dropped by the live
-stream if it is late by the rule above with the last earlier file left out.
+passes its end.  This module states that rule as batch Spark jobs over a
+backlog; ``admission`` applies the same rule to files as they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quotestream.operators.aggregates import total
 from quotestream.operators.ranking import window_leader
@@ -56,7 +48,9 @@ def _decoded_once(lines: DataFrame) -> DataFrame:
     return event_ticks(lines).checkpoint(eager=True)
 
 
-def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def file_watermarks(
+    ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS, before: int | None = None
+) -> DataFrame:
     """Per file, the watermark in force before it: max tick time of all earlier files minus lateness.
 
     Files are ordered by ``(arrival_ts, file_name)``.  They are range
@@ -64,8 +58,9 @@ def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     tasks even when one hour holds most files; each range takes its running
     maximum, and the maxima of earlier ranges (one row per range, so bounded
     by the partition count) are broadcast back.  The ranged files are
-    checkpointed so both uses see the same ranges.  ``watermark`` is null
-    before the first tick; ``file_max`` is the file's own latest tick.
+    checkpointed so both uses see the same ranges.  ``before`` is the latest
+    tick time of files seen earlier, if any, in microseconds since 1970.  ``watermark`` is null before the
+    first tick; ``file_max`` is the file's own latest tick.
     """
     shared_dir(ticks.sparkSession)
     files = ticks.groupBy("arrival_ts", "file_name").agg(F.max("ts").alias("file_max"))
@@ -78,13 +73,13 @@ def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
         Window.partitionBy("range_id").orderBy("arrival_ts", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     )
     ranged = ranged.withColumn("earlier_in_range", F.max("file_max").over(in_range))
-    before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
         ranged.groupBy("range_id")
         .agg(F.max("file_max").alias("range_max"))
-        .select("range_id", F.max("range_max").over(before).alias("earlier_ranges"))
+        .select("range_id", F.max("range_max").over(lower).alias("earlier_ranges"))
     )
-    latest_before = F.greatest(F.col("earlier_in_range"), F.col("earlier_ranges"))
+    latest_before = F.greatest("earlier_in_range", "earlier_ranges", F.timestamp_micros(F.lit(before).cast("long")))
     return ranged.join(F.broadcast(ranges), "range_id").select(
         "arrival_ts",
         "file_name",
@@ -93,6 +88,12 @@ def file_watermarks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     )
 
 
+def missed_windows(ts: Column, watermark: Column, w: Windowing = DEFAULT_WINDOW) -> Column:
+    """How many of the windows that hold ``ts`` had closed at ``watermark``; 0 if that is null."""
+    closed = F.filter(_window_ends(ts, w), lambda end: F.coalesce(end <= watermark, F.lit(False)))
+    return F.size(closed).cast("int")
+
+
 def _window_ends(ts: Column, w: Windowing) -> Column:
     """The ends of every window holding ``ts``, as an array of TIMESTAMPs."""
     length, slide, offset = (_seconds(w.length), _seconds(w.slide), _seconds(w.offset))
@@ -109,8 +110,8 @@ def late_ticks_replay(
     ticks = _decoded_once(lines)
     marks = file_watermarks(ticks, lateness_seconds)
     with_mark = ticks.join(marks.drop("file_max"), ["arrival_ts", "file_name"], "left")
-    missed = F.size(F.filter(_window_ends(F.col("ts"), w), lambda end: end <= F.col("watermark")))
-    late = with_mark.withColumn("windows_missed", missed.cast("int")).where(F.col("windows_missed") > 0)
+    missed = missed_windows(F.col("ts"), F.col("watermark"), w)
+    late = with_mark.withColumn("windows_missed", missed).where(F.col("windows_missed") > 0)
     return late.select(*LATE_COLUMNS)
 
 
@@ -135,64 +136,3 @@ def top_volume_event_time_replay(
     final_mark = marks.select(F.max("file_max")).scalar() - F.make_interval(secs=F.lit(lateness_seconds))
     closed = per_symbol.where(F.col("window.end") <= final_mark)
     return flatten_window(window_leader(closed, "total_volume"))
-
-
-def start_late_ticks_job(
-    spark: SparkSession,
-    lines: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    w: Windowing = DEFAULT_WINDOW,
-    lateness_seconds: int = LATENESS_SECONDS,
-    available_now: bool = False,
-    trigger_interval: str = "60 seconds",
-) -> StreamingQuery:
-    """Side stream writing the ticks the event-time aggregation drops, one partition per micro-batch.
-
-    Feed it the same source with one file per trigger.  Each micro-batch
-    records its latest tick time under ``checkpoint_dir``; the watermark for
-    a batch is the latest time recorded by earlier batches minus
-    ``lateness_seconds``, which is the rule the aggregation applies.  A
-    replayed batch overwrites its own late ticks and its own record.
-    """
-    marks_path = f"{checkpoint_dir.rstrip('/')}/_latest_tick_times"
-    ticks = event_ticks(lines)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
-            latest = earlier.agg(F.max("latest")).first()[0]
-        except Exception as missing:  # no batch has recorded a time yet
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-            latest = None
-        batch = batch.persist()
-        try:
-            if latest is not None:
-                watermark = F.lit(latest) - F.make_interval(secs=F.lit(lateness_seconds))
-                missed = F.size(F.filter(_window_ends(F.col("ts"), w), lambda end: end <= watermark))
-                late = batch.withColumn("windows_missed", missed.cast("int")).where(F.col("windows_missed") > 0)
-            else:
-                late = batch.withColumn("windows_missed", F.lit(0)).where(F.lit(False))
-            (
-                late.select(*LATE_COLUMNS)
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(output_dir)
-            )
-            (
-                batch.agg(F.max("ts").alias("latest"))
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(marks_path)
-            )
-        finally:
-            batch.unpersist()
-
-    stream = ticks.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=trigger_interval)
-    return stream.start()

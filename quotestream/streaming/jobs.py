@@ -7,13 +7,13 @@ window once, when the watermark passes its end.  Output goes through
 micro-batch) they hold, so a micro-batch replayed after a failure or a
 restart from the checkpoint never duplicates or loses a window.
 
-Clocks.  On the arrival clock a tick's time is its file's arrival; the
+A tick's time is its file's arrival; the
 watermark sits on the lines, before decoding, so every arriving file moves
 time forward, even one that holds no valid quote.  A quiet feed therefore
 needs a heartbeat file (a line ``[]`` is enough) to close its last windows.
-On the event clock a tick's time is its payload timestamp and the
-watermark is the latest tick time seen minus ``lateness``; ticks whose
-window has already closed are dropped from that window and counted.
+A file that arrives over ``lateness`` behind a newer one misses the windows
+closed by then; ``admission`` keeps such ticks on record, and also has windows
+on the quotes' own time.
 
 Run one from the command line::
 
@@ -43,7 +43,6 @@ from quotestream.sources.tables import read_feed_table
 BATCH_INTERVAL = "60 seconds"
 # Two trigger intervals: a file seen one micro-batch after a newer one still reaches its windows.
 ARRIVAL_LATENESS = "120 seconds"
-EVENT_LATENESS = "60 seconds"
 
 SUMMARY_COLUMNS = ["window_start", "window_end", "symbol", "n_ticks", "sma", "avg_open", "total_volume", "gain", "loss"]
 
@@ -96,19 +95,6 @@ def rank_by_volume_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, laten
     return aggregates.trading_volume(decode_volume(lines.withWatermark("arrival_ts", lateness)), w)
 
 
-def top_volume_event_time_stream(
-    lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = EVENT_LATENESS
-) -> DataFrame:
-    """Top symbol by volume per window of payload time; late ticks are dropped from closed windows.
-
-    Run with one file per micro-batch.  Spark drops a row whose window ended
-    before the previous micro-batch's watermark; ``event_time`` has the
-    exact per-file rule as a batch replay and the late-tick side stream.
-    """
-    ticks = decode_volume(lines, clock="event").withWatermark("ts", lateness)
-    return ranking.top_volume(ticks, w)
-
-
 def _text_output(kind: str, batch: DataFrame, path: str) -> None:
     """The feed's own output form: ``(symbol,value)`` lines or a one-line report per window."""
     if kind == "report":
@@ -174,7 +160,6 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], str, list[str]]] = {
     "top_volume": (top_volume_stream, "report", [*_WINDOW, "symbol", "total_volume"]),
     "rank_by_volume": (rank_by_volume_stream, "ranked", [*_WINDOW, "symbol", "total_volume", "rank"]),
     "window_summary": (window_summary_stream, "table", SUMMARY_COLUMNS),
-    "top_volume_event_time": (top_volume_event_time_stream, "table", [*_WINDOW, "symbol", "total_volume"]),
 }
 
 
@@ -203,8 +188,6 @@ def start_job(
     if analytic not in JOBS:
         raise ValueError(f"analytic must be one of {sorted(JOBS)}, not {analytic!r}")
     build, kind, columns = JOBS[analytic]
-    if analytic == "top_volume_event_time" and max_files_per_trigger is None:
-        max_files_per_trigger = 1
     lines = feed_stream(spark, input_dir, source_format, max_files_per_trigger)
     kwargs = {"w": w} if lateness is None else {"w": w, "lateness": lateness}
     result = build(lines, **kwargs)
@@ -218,15 +201,6 @@ def start_job(
     return stream.start()
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped for arriving after their window closed."""
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            dropped += int(op.get("numRowsDroppedByWatermark", 0))
-    return dropped
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one continuous quote-feed analytic.")
     parser.add_argument("analytic", choices=sorted(JOBS))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotestream.operators import aggregates, ranking
 from quotestream.operators.windows import flatten_window
+from quotestream.schema import MEASURES
 from quotestream.sinks.files import read_text_by_window
 from quotestream.sources.decode import decode_quotes, decode_volume
 from quotestream.sources.files import read_feed
-from quotestream.streaming import event_time, jobs
+from quotestream.streaming import admission, event_time, jobs
 
 BASE = datetime(2025, 6, 12, 14, 0, tzinfo=timezone.utc)
 
@@ -125,83 +128,77 @@ def test_volume_ranks_of_closed_windows_survive_restart(spark, scratch_dir):
     ]
 
 
-def _quote_time_walk(files, lag_files):
-    """Leaders per closed window when each file is one micro-batch.
-
-    A tick counts in a window unless the window ends at or before the latest
-    quote time of the files before the last ``lag_files`` earlier ones, minus
-    60 s.  ``lag_files=0`` is the per-file rule of the batch replay; Spark's
-    stateful operators filter late rows with the previous micro-batch's
-    watermark, which is ``lag_files=1``.
-    """
-    lateness = timedelta(seconds=60)
-    seen, sums = [], {}
-    for _, _, quotes in files:
-        earlier = seen[: len(seen) - lag_files] if lag_files else seen
-        mark = max(earlier) - lateness if earlier else None
-        for symbol, volume, minutes in quotes:
-            ts = BASE + timedelta(minutes=minutes)
-            start = int(ts.timestamp()) // 300 * 300
-            for s in (start, start - 300):
-                end = datetime.fromtimestamp(s + 600, timezone.utc)
-                if mark is None or end > mark:
-                    sums.setdefault(end, {}).setdefault(symbol, 0.0)
-                    sums[end][symbol] += volume
-        seen.append(max(BASE + timedelta(minutes=q[2]) for q in quotes))
-    final = max(seen) - lateness
-    return {
-        (end - timedelta(seconds=600), *min(by.items(), key=lambda kv: (-kv[1], kv[0])))
-        for end, by in sums.items()
-        if end <= final
-    }
+def _quotes(*quotes):
+    """One feed line of made-up quotes: symbol, volume and minutes after the base time."""
+    return "[" + ", ".join(_q(s, v, ts=f"{BASE + timedelta(minutes=m):%Y-%m-%d %H:%M:%S}") for s, v, m in quotes) + "]"
 
 
-def test_quote_time_stream_and_replay(spark, scratch_dir):
-    feed = f"{scratch_dir}/feed"
-    files = [
-        ("e1.json", 1, [("AAA", 10, 0.5)]),
-        ("e2.json", 6, [("BBB", 50, 5.5)]),
-        ("e3.json", 12, [("CCC", 70, 11)]),
-        ("e4.json", 13, [("AAA", 900, 1)]),  # late for both windows by the per-file rule
-        ("e5.json", 20, [("DDD", 5, 8)]),  # late for one window under either rule
-        ("e6.json", 30, [("AAA", 1, 29)]),
+# Files by arrival, and what was said in them; later files hold quotes for windows that have closed.
+EVENT_FIRST = [
+    ("e1.json", 1, [_quotes(("AAA", 10, 0.5), ("BBB", 1, 0.5))]),
+    ("e2.json", 6, [_quotes(("BBB", 50, 5.5)), "garbage"]),
+    ("e3.json", 12, [_quotes(("CCC", 70, 11))]),
+    ("e4.json", 13, [_quotes(("AAA", 900, 1), ("BBB", 2, 9.5), ("BBB", 2, 9.5))]),
+]
+EVENT_SECOND = [
+    ("e5.json", 14, [_quotes(("AAA", 7, 2))]),
+    ("e6.json", 20, [_quotes(("DDD", 5, 8), ("DDD", 6, 13))]),
+    ("e7.json", 30, [_quotes(("AAA", 1, 29))]),
+]
+
+
+@pytest.mark.parametrize("files_at_once", [1, None])
+def test_quote_time_stream_equals_replay_across_a_restart(spark, scratch_dir, files_at_once):
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    for files in (EVENT_FIRST, EVENT_SECOND):
+        for name, minutes, lines in files:
+            _land(feed, name, minutes, lines)
+        stream = read_feed(spark, feed, streaming=True, max_files_per_trigger=files_at_once)
+        admission.start_admission(spark, stream, out, f"{scratch_dir}/ck1", available_now=True).awaitTermination()
+        admission.start_windows(spark, out, f"{out}/windows", f"{scratch_dir}/ck2", available_now=True).awaitTermination()
+    lines = read_feed(spark, feed)
+    late = admission.reconcile_late_ticks(admission.read_late_ticks(spark, out), event_time.late_ticks_replay(lines)).collect()
+    assert sorted((r.symbol, r.windows_missed, r.live_copies, r.replay_copies) for r in late) == [
+        ("AAA", 2, 1, 1), ("AAA", 2, 1, 1), ("BBB", 1, 2, 2), ("DDD", 1, 1, 1),
     ]
-    for name, minutes, quotes in files:
-        stamp = [f"{BASE + timedelta(minutes=m):%Y-%m-%d %H:%M:%S}" for _, _, m in quotes]
-        _land(feed, name, minutes, ["[" + ", ".join(_q(s, v, ts=t) for (s, v, _), t in zip(quotes, stamp)) + "]"])
+    windows = spark.read.parquet(f"{out}/windows").drop("batch_id").collect()
+    assert sorted(r.window_start.minute for r in windows) == [0, 5, 10, 55]
+    assert sorted(map(tuple, windows)) == sorted(map(tuple, event_time.top_volume_event_time_replay(lines).collect()))
 
-    def utc(rows):
-        return {(r.window_start.replace(tzinfo=timezone.utc), r.symbol, r.total_volume) for r in rows}
 
-    replay = utc(event_time.top_volume_event_time_replay(read_feed(spark, feed)).collect())
-    assert replay == _quote_time_walk(files, lag_files=0)
+def test_repeated_micro_batch_changes_nothing(spark, scratch_dir):
+    """A job that stopped before it noted a micro-batch as done repeats it."""
+    feed, out, checkpoint = f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for name, minutes, lines in EVENT_FIRST:
+        _land(feed, name, minutes, lines)
 
-    out = f"{scratch_dir}/out"
-    query = jobs.start_job(spark, "top_volume_event_time", feed, out, f"{scratch_dir}/ck", available_now=True)
-    query.awaitTermination()
-    assert utc(spark.read.parquet(out).collect()) == _quote_time_walk(files, lag_files=1)
-    assert jobs.rows_dropped_as_late(query) >= 1
+    def run():
+        stream = read_feed(spark, feed, streaming=True, max_files_per_trigger=1)
+        admission.start_admission(spark, stream, out, checkpoint, available_now=True).awaitTermination()
+        ticks = {path: os.path.getmtime(path) for path in glob.glob(f"{out}/ticks/*/*.parquet")}
+        return ticks, sorted(map(tuple, admission.read_late_ticks(spark, out).collect()))
 
+    before = run()
+    for name in ("3", ".3.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run() == before and len(before[1]) == 3
 
-def test_late_tick_side_stream_equals_replay(spark, scratch_dir):
-    feed = f"{scratch_dir}/feed"
-    files = [
-        ("s1.json", 1, [("AAA", 10, 0.5)]),
-        ("s2.json", 6, [("BBB", 50, 5.5), ("CCC", 1, 5.6)]),
-        ("s3.json", 12, [("CCC", 70, 11)]),
-        ("s4.json", 13, [("AAA", 900, 1), ("BBB", 2, 9.5)]),  # late for two windows and for one
-        ("s5.json", 20, [("DDD", 5, 8)]),
-    ]
-    for name, minutes, quotes in files:
-        stamp = [f"{BASE + timedelta(minutes=m):%Y-%m-%d %H:%M:%S}" for _, _, m in quotes]
-        _land(feed, name, minutes, ["[" + ", ".join(_q(s, v, ts=t) for (s, v, _), t in zip(quotes, stamp)) + "]"])
-    out = f"{scratch_dir}/late"
-    lines = read_feed(spark, feed, streaming=True, max_files_per_trigger=1)
-    event_time.start_late_ticks_job(spark, lines, out, f"{scratch_dir}/ck", available_now=True).awaitTermination()
-
-    def rows(df):
-        return sorted((r.file_name.rsplit("/", 1)[-1], r.symbol, r.volume, r.windows_missed) for r in df.collect())
-
-    want = rows(event_time.late_ticks_replay(read_feed(spark, feed)))
-    assert rows(spark.read.parquet(out)) == want
-    assert {r[-1] for r in want} == {1, 2}
+
+def test_every_tick_is_counted_or_late_on_the_arrival_clock(spark, scratch_dir):
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    options = {"lateness_seconds": 120, "available_now": True}
+    # The second folder's files turn up after newer ones.
+    late = [("l1.json", 2, ["[" + _q("AAA", 3) + ", " + _q("AAA", 3) + "]"]), ("l2.json", 21, ["[" + _q("CCC", 3) + "]"])]
+    for files in (FIRST + SECOND, late, [("end.json", 90, ["[]"])]):
+        for name, minutes, lines in files:
+            _land(feed, name, minutes, lines)
+        stream = read_feed(spark, feed, streaming=True)
+        first = admission.start_admission(spark, stream, out, f"{scratch_dir}/ck1", clock="arrival", fields=MEASURES, **options)
+        first.awaitTermination()
+        counts = admission.start_windows(spark, out, f"{out}/counts", f"{scratch_dir}/ck2", admission.tick_counts, **options)
+        counts.awaitTermination()
+    counted = spark.read.schema("window_start timestamp, counted_ticks long").parquet(f"{out}/counts")
+    rows = admission.reconcile_windows(read_feed(spark, feed), counted, admission.read_late_ticks(spark, out)).collect()
+    assert sum(r.late_ticks for r in rows) == 5, "two ticks missed both windows and one missed the first"
+    assert all(r.counted_ticks + r.late_ticks == r.n_ticks for r in rows)
+    assert sum(r.n_ticks for r in rows) == 2 * decode_quotes(read_feed(spark, feed)).count()
