@@ -68,3 +68,13 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "window_start") -> No
         .partitionBy("window_date")
         .parquet(path)
     )
+
+
+def replace_batch(rows: DataFrame, path: str, batch_id: int | str, *parts: str) -> None:
+    """Make ``rows`` a micro-batch's part of a Parquet table, with folders by ``parts`` and ``batch_id``.
+
+    A folder appears, or is replaced, as a whole, so that a repeated
+    micro-batch adds nothing.
+    """
+    table = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*parts, "batch_id")
+    table.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -32,6 +32,7 @@ from quotestream.operators.ranking import window_leader
 from quotestream.operators.windows import flatten_window, with_window
 from quotestream.schema import DEFAULT_WINDOW, Windowing
 from quotestream.session import folder_exists, make_folder, shared_dir
+from quotestream.sinks.files import replace_batch
 from quotestream.sources.decode import decode_quotes
 from quotestream.sources.files import read_feed
 from quotestream.streaming.event_time import LATE_COLUMNS, LATENESS_SECONDS, file_watermarks, missed_windows
@@ -42,17 +43,12 @@ ADMITTED = "file_name string, line_no int, arrival_ts timestamp, symbol string,
 LATE = "file_name string, line_no int, arrival_ts timestamp, symbol string, ts timestamp, volume double, windows_missed int, closed_until timestamp"
 
 
-def _start(stream, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_stream(stream, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that takes what is there and stops, or one that goes on."""
     stream = stream.option("checkpointLocation", checkpoint_dir)
     return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=interval)).start()
 
 
-def _replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Make ``rows`` the micro-batch's part of a table; its folder appears, or is replaced, whole."""
-    batch = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-    batch.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def start_admission(
     spark: SparkSession,
     lines: DataFrame,
@@ -97,19 +93,19 @@ def start_admission(
             latest = latest.checkpoint(eager=True)
             marked = ticks.join(marks.drop("file_max").withColumnRenamed("watermark", "closed_until"), ["arrival_ts", "file_name"], "left")
             marked = marked.withColumn("windows_missed", missed_windows(F.col("ts"), F.col("closed_until"), w))
-            _replace_batch(marked.where("windows_missed > 0").select(*LATE_COLUMNS, "closed_until"), f"{output_dir}/late", batch_id)
+            replace_batch(marked.where("windows_missed > 0").select(*LATE_COLUMNS, "closed_until"), f"{output_dir}/late", batch_id)
             # The second stream may have read this micro-batch already, if it is repeated after a failure.
             if not folder_exists(spark, f"{output_dir}/ticks/batch_id={batch_id}"):
                 columns = [c.split()[0] for c in ADMITTED.split(", ")]
                 clock_row = latest.where("latest IS NOT NULL").select(F.timestamp_micros("latest").alias("ts"))
                 rows = marked.select(*columns).unionByName(clock_row, allowMissingColumns=True)
-                _replace_batch(rows, f"{output_dir}/ticks", batch_id)
+                replace_batch(rows, f"{output_dir}/ticks", batch_id)
             latest.write.mode("overwrite").parquet(f"{output_dir}/latest/turn={batch_id % 2}")
         finally:
             ticks.unpersist()
             batch.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(admit), checkpoint_dir, available_now, interval)
+    return start_stream(lines.writeStream.foreachBatch(admit), checkpoint_dir, available_now, interval)
 
 
 def read_late_ticks(spark: SparkSession, admitted_dir: str) -> DataFrame:
@@ -153,9 +149,9 @@ def start_windows(
 
     def write(closed: DataFrame, batch_id: int) -> None:
         # Rows without a symbol only carry the time.
-        _replace_batch(flatten_window(result(closed.where("symbol IS NOT NULL"))), output_dir, batch_id)
+        replace_batch(flatten_window(result(closed.where("symbol IS NOT NULL"))), output_dir, batch_id)
 
-    return _start(totals.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, available_now, interval)
+    return start_stream(totals.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, available_now, interval)
 
 
 def reconcile_late_ticks(live: DataFrame, replay: DataFrame) -> DataFrame:
