@@ -154,3 +154,16 @@ def symbol_window_summary(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> Da
             F.when(has_change, F.coalesce(total(F.when(change < 0, -change)), F.lit(0.0))).alias("loss"),
         )
     )
+
+
+def trading_sessions(ticks: DataFrame, pause: str = DEFAULT_WINDOW.length) -> DataFrame:
+    """Stretches in which a symbol was quoted without a break of ``pause`` or more, with their ticks, prices and volume."""
+    # Spark joins sessions that only touch, so a tick's session ends just before the pause is full.
+    sessions = ticks.groupBy(F.session_window("ts", f"{pause} -1 microseconds").alias("session"), "symbol").agg(
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("n_ticks"),
+        F.min("low").cast("double").alias("low"),
+        F.max("high").cast("double").alias("high"),
+        total(F.col("volume")).alias("total_volume"),
+    )
+    return sessions.select("symbol", F.col("session.start").alias("session_start"), "session_end", "n_ticks", "low", "high", "total_volume")

@@ -66,3 +66,49 @@ def best_intraday_trade(bars: DataFrame) -> DataFrame:
     best = trades.groupBy("day", "symbol").agg(best.alias("t"))
     columns = [F.col(f"t.{c}") for c in ("buy_ts", "buy_price", "sell_ts", "sell_price")]
     return best.select("day", "symbol", *columns, (-F.col("t.loss")).alias("profit"))
+
+
+def filled_candles(bars: DataFrame, slot: str = "60 seconds") -> DataFrame:
+    """A candle per symbol and ``slot`` in which any symbol has a bar, from the symbol's first bar on.
+
+    Slots in which a symbol was quiet repeat its last close, with no volume and
+    ``filled`` set.  Each candle is repeated up to the symbol's next one, by the
+    slots' numbers; there are only as many slots as the history has minutes.
+    """
+    start = F.window("ts", slot)["start"].alias("slot_start")
+    candles = bars.groupBy("symbol", start).agg(
+        F.min_by("open", "ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"),
+        F.sum("volume").alias("volume"),
+    )
+    slots = candles.select("slot_start").distinct().withColumn("n", F.row_number().over(Window.orderBy("slot_start")))
+    following = F.lead("n").over(Window.partitionBy("symbol").orderBy("n"))
+    numbered = candles.join(slots, "slot_start").withColumn("next", F.coalesce(following, slots.select(F.max("n") + 1).scalar()))
+    repeated = numbered.drop("slot_start").withColumn("at", F.explode(F.sequence("n", F.col("next") - 1)))
+    quiet = F.col("at") > F.col("n")
+    prices = [F.when(quiet, F.col("close")).otherwise(F.col(c)).alias(c) for c in ("open", "high", "low", "close")]
+    placed = repeated.select("symbol", F.col("at").alias("n"), *prices, F.when(quiet, 0).otherwise(F.col("volume")).alias("volume"), quiet.alias("filled"))
+    return placed.join(slots, "n").select("slot_start", "symbol", "open", "high", "low", "close", "volume", "filled")
+
+
+#: Accuracy of the volume summaries: ranks are off by less than 0.005.
+SUMMARY_SIZE = 1024
+
+
+def volume_summaries(bars: DataFrame) -> DataFrame:
+    """One small summary of the bars' volumes per symbol and UTC day, from which quantiles of any period can be made."""
+    day = utc_date(F.col("ts")).alias("day")
+    return bars.groupBy(day, "symbol").agg(F.count("*").alias("n_bars"), F.kll_sketch_agg_bigint("volume", SUMMARY_SIZE).alias("volumes"))
+
+
+def volume_quantiles(summaries: DataFrame) -> DataFrame:
+    """Volumes at the quantiles 0.5, 0.9 and 0.99 of each symbol's bars, per day and per month."""
+    months = summaries.groupBy(F.trunc("day", "month").alias("period_start"), "symbol").agg(
+        F.sum("n_bars").alias("n_bars"), F.kll_merge_agg_bigint("volumes", SUMMARY_SIZE).alias("volumes")
+    )
+    days = summaries.select(F.col("day").alias("period_start"), "symbol", "n_bars", "volumes")
+    periods = days.withColumn("period", F.lit("day")).unionByName(months.withColumn("period", F.lit("month")))
+    quantiles = [F.kll_sketch_get_quantile_bigint("volumes", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return periods.select("period", "period_start", "symbol", "n_bars", *quantiles)

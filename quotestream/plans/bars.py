@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.operators import bars
+from quotestream.operators import bars, trends
 from quotestream.session import run_dir
 from quotestream.sinks.files import write_by_day
 from quotestream.sources.tables import read_quote_ticks
@@ -42,3 +42,24 @@ def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_intraday_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most that one purchase and one later sale could have made on each symbol each day."""
     return bars.best_intraday_trade(_bars(spark, tables_dir))
+
+
+def exponential_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's exponential moving averages over 12 and 26 bars, after every bar."""
+    return trends.exponential_averages(_bars(spark, tables_dir))
+
+
+def filled_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A candle per symbol and minute in which the market traded, quiet ones with the last price."""
+    return bars.filled_candles(_bars(spark, tables_dir))
+
+
+def volume_quantiles(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store a summary of volumes per symbol and day, and read usual and extreme volumes per day and month from them.
+
+    A rerun with the same ``out_path`` replaces the days that it writes.
+    """
+    out_path = out_path or f"{run_dir(spark, 'volume_quantiles')}/summaries"
+    summaries = bars.volume_summaries(_bars(spark, tables_dir)).hint("rebalance", "day").write.partitionBy("day")
+    summaries.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_path)
+    return bars.volume_quantiles(spark.read.schema("symbol string, n_bars long, volumes binary, day date").parquet(out_path))

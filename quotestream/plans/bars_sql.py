@@ -23,3 +23,18 @@ BEST_INTRADAY_TRADE_SQL = f"""
     FROM bars AS b JOIN bars AS s
       ON b.symbol = s.symbol AND CAST(b.ts AS DATE) = CAST(s.ts AS DATE) AND b.ts < s.ts AND s.close > b.close
     QUALIFY row_number() OVER (PARTITION BY b.symbol, CAST(b.ts AS DATE) ORDER BY s.close - b.close DESC, b.ts, s.ts) = 1"""
+
+
+FILLED_CANDLES_SQL = f"""
+    WITH candles AS (
+        SELECT date_trunc('minute', ts) AS slot_start, symbol, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
+               arg_max(close, ts) AS close, CAST(sum(volume) AS BIGINT) AS volume
+        FROM ({CLEAN_TICK_HISTORY_SQL}) GROUP BY ALL),
+    grid AS (
+        SELECT s.slot_start, f.symbol FROM (SELECT DISTINCT slot_start FROM candles) AS s
+        JOIN (SELECT symbol, min(slot_start) AS first FROM candles GROUP BY symbol) AS f ON s.slot_start >= f.first)
+    SELECT g.slot_start, g.symbol, if(quiet, c.close, c.open) AS open, if(quiet, c.close, c.high) AS high,
+           if(quiet, c.close, c.low) AS low, c.close, if(quiet, 0, c.volume) AS volume, quiet AS filled
+    FROM (SELECT g.*, c.slot_start AS latest, c.slot_start < g.slot_start AS quiet
+          FROM grid AS g ASOF JOIN candles AS c ON g.symbol = c.symbol AND g.slot_start >= c.slot_start) AS g
+    JOIN candles AS c ON c.symbol = g.symbol AND c.slot_start = g.latest"""

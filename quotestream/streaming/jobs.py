@@ -45,6 +45,7 @@ BATCH_INTERVAL = "60 seconds"
 ARRIVAL_LATENESS = "120 seconds"
 
 SUMMARY_COLUMNS = ["window_start", "window_end", "symbol", "n_ticks", "sma", "avg_open", "total_volume", "gain", "loss"]
+SESSION_COLUMNS = ["symbol", "session_start", "session_end", "n_ticks", "low", "high", "total_volume"]
 
 
 def feed_stream(
@@ -90,6 +91,11 @@ def window_summary_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, laten
     return aggregates.symbol_window_summary(_arrival_ticks(lines, lateness), w)
 
 
+def trading_sessions_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
+    """A symbol's session closes once no tick has come for the length of a window."""
+    return aggregates.trading_sessions(_arrival_ticks(lines, lateness, price_type="double"), w.length)
+
+
 def rank_by_volume_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
     """Total volume per window and symbol; the writer ranks each closed window, which a stream itself cannot."""
     return aggregates.trading_volume(decode_volume(lines.withWatermark("arrival_ts", lateness)), w)
@@ -159,6 +165,7 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], str, list[str]]] = {
     "rsi_bounded": (rsi_bounded_stream, "rsi", [*_WINDOW, "symbol", "rsi"]),
     "top_volume": (top_volume_stream, "report", [*_WINDOW, "symbol", "total_volume"]),
     "rank_by_volume": (rank_by_volume_stream, "ranked", [*_WINDOW, "symbol", "total_volume", "rank"]),
+    "trading_sessions": (trading_sessions_stream, "table", SESSION_COLUMNS),
     "window_summary": (window_summary_stream, "table", SUMMARY_COLUMNS),
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date, datetime, time
 
 import duckdb
 import pandas as pd
@@ -26,6 +27,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return value
+    if type(value) is date:  # DuckDB hands dates over as timestamps at midnight
+        return datetime.combine(value, time())
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)

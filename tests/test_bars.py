@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from quotestream.operators import trends
 from quotestream.operators.bars import clean_bars
 from quotestream.plans import bars, bars_sql
 from quotestream.sources.tables import read_quote_ticks
@@ -15,6 +18,7 @@ CASES = [
     ("clean_tick_history", bars_sql.CLEAN_TICK_HISTORY_SQL),
     ("daily_candles", bars_sql.DAILY_CANDLES_SQL),
     ("best_intraday_trade", bars_sql.BEST_INTRADAY_TRADE_SQL),
+    ("filled_candles", bars_sql.FILLED_CANDLES_SQL),
 ]
 
 
@@ -23,8 +27,6 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, name, sql):
     tables = f"{data_dir}/{scale}"
     actual = getattr(bars, name)(spark, tables).toPandas()
-    if "day" in actual:
-        actual["day"] = pd.to_datetime(actual["day"])
     expected = duck_rows(tables, sql)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, list(expected.columns))
@@ -40,3 +42,36 @@ def test_cleaning_keeps_rejects_or_replaces_every_row_and_is_stable(spark, data_
     assert rejected.where("reason IS NULL").count() == 0
     keys = ticks.exceptAll(rejected.select(*ticks.columns)).select(F.upper(F.trim("symbol")).alias("symbol"), "ts")
     assert keys.distinct().exceptAll(kept.select("symbol", "ts")).count() == 0
+
+
+@pytest.mark.parametrize("lengths", [(12, 26), (2, 3)])
+def test_exponential_averages_equal_a_sequential_loop(spark, data_dir, lengths):
+    sound = clean_bars(read_quote_ticks(spark, f"{data_dir}/odd"))
+    averages = trends.exponential_averages(sound, lengths)
+    now, rows = {}, averages.orderBy("symbol", "ts").collect()
+    for r in rows:
+        price = float(r.close)
+        for n in lengths:
+            before = now.get((r.symbol, n), price)
+            now[r.symbol, n] = before + 2 / (n + 1) * (price - before)
+            assert r[f"ema_{n}"] == pytest.approx(now[r.symbol, n], rel=1e-12)
+    assert len(rows) == sound.count()
+    busiest = max(Counter(r.symbol for r in rows).values())
+    assert busiest > 2 * trends.STRETCH * (max(lengths) + 1), "one symbol spans several stretches"
+    assert trends.exponential_averages(sound.limit(0)).count() == 0
+
+
+def test_volume_quantiles_stay_within_their_error(spark, data_dir, scratch_dir):
+    tables, volumes = f"{data_dir}/odd", defaultdict(list)
+    for r in clean_bars(read_quote_ticks(spark, tables)).select("symbol", F.to_date("ts").alias("day"), "volume").collect():
+        volumes["day", r.day, r.symbol].append(r.volume)
+        volumes["month", r.day.replace(day=1), r.symbol].append(r.volume)
+    for _ in range(2):  # a rerun replaces the days it writes
+        found = bars.volume_quantiles(spark, tables, f"{scratch_dir}/summaries").collect()
+    assert len(found) == len(volumes)
+    for r in found:
+        held = sorted(volumes[r.period, r.period_start, r.symbol])
+        assert r.n_bars == len(held)
+        for value, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
+            assert value in held
+            assert bisect_left(held, value) / len(held) <= q + 0.01 and bisect_right(held, value) / len(held) >= q - 0.01

@@ -9,13 +9,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.operators import aggregates, ranking
+from quotestream.operators import aggregates, indicators, ranking
 from quotestream.operators.windows import flatten_window
 from quotestream.schema import MEASURES
 from quotestream.sinks.files import read_text_by_window
 from quotestream.sources.decode import decode_quotes, decode_volume
 from quotestream.sources.files import read_feed
-from quotestream.streaming import admission, event_time, jobs
+from quotestream.streaming import admission, event_time, jobs, tick_history
+from tests.compare import assert_same_rows
 
 BASE = datetime(2025, 6, 12, 14, 0, tzinfo=timezone.utc)
 
@@ -202,3 +203,60 @@ def test_every_tick_is_counted_or_late_on_the_arrival_clock(spark, scratch_dir):
     assert sum(r.late_ticks for r in rows) == 5, "two ticks missed both windows and one missed the first"
     assert all(r.counted_ticks + r.late_ticks == r.n_ticks for r in rows)
     assert sum(r.n_ticks for r in rows) == 2 * decode_quotes(read_feed(spark, feed)).count()
+
+
+@pytest.mark.parametrize("analytic", sorted(set(jobs.JOBS) - {"moving_average", "top_volume", "rank_by_volume"}))
+def test_streams_write_what_the_batch_operators_give(spark, scratch_dir, analytic):
+    feed = f"{scratch_dir}/feed"
+    fall = ("a5.json", 8, ["[" + _q("AAA", 4, open_="2", close="1.25") + "]"])
+    for name, minutes, lines in [*FIRST, fall, *SECOND, ("end.json", 90, ["[]"])]:
+        _land(feed, name, minutes, lines)
+    _, kind, columns = jobs.JOBS[analytic]
+    out, table = f"{scratch_dir}/out", None if kind in jobs.TABLE_KINDS else f"{scratch_dir}/table"
+    jobs.start_job(spark, analytic, feed, out, f"{scratch_dir}/ck", available_now=True, table_dir=table).awaitTermination()
+    ticks = decode_quotes(read_feed(spark, feed))
+    batch = {
+        "max_profit": lambda: ranking.max_profit(ticks),
+        "rsi": lambda: indicators.rsi(ticks, mode="reference"),
+        "rsi_bounded": lambda: indicators.rsi(ticks, mode="bounded"),
+        "trading_sessions": lambda: aggregates.trading_sessions(ticks),
+        "window_summary": lambda: aggregates.symbol_window_summary(ticks),
+    }[analytic]()
+    batch = flatten_window(batch) if "window" in batch.columns else batch
+    want = batch.select(*columns).toPandas()
+    assert len(want)
+    assert_same_rows(spark.read.parquet(table or out).select(*columns).toPandas(), want, columns)
+
+
+def test_sessions_end_with_a_pause(spark):
+    minutes = {"AAA": [0, 9, 18.9, 30, 40], "BBB": [5], "aaa": [6]}
+    rows = [(s, BASE + timedelta(minutes=m), 1.0 + m, 2.0 + m, 3.0) for s, ms in minutes.items() for m in ms]
+    found = aggregates.trading_sessions(spark.createDataFrame(rows, "symbol string, ts timestamp, low double, high double, volume double"))
+    got = sorted((r.symbol, (r.session_end - r.session_start).total_seconds() / 60, r.n_ticks, r.low, r.high, r.total_volume) for r in found.collect())
+    assert got == [
+        # Ticks exactly ten minutes apart are in different sessions.
+        ("AAA", 0.0, 1, 31.0, 32.0, 3.0), ("AAA", 0.0, 1, 41.0, 42.0, 3.0), ("AAA", 18.9, 3, 1.0, 20.9, 9.0),
+        ("BBB", 0.0, 1, 6.0, 7.0, 3.0), ("aaa", 0.0, 1, 7.0, 8.0, 3.0),
+    ]
+
+
+def test_tick_history_holds_each_quote_once(spark, scratch_dir):
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    repeated = _quotes(("AAA", 10, 0.5), ("AAA", 10, 0.5), ("AAA", 11, 0.5))
+    parts = [
+        [("h2.json", 5, [repeated, "[1]"]), ("h3.json", 6, [repeated])],
+        # Read later, but delivered earlier; and a day that is stored already, with one new quote.
+        [("h1.json", 4, [_quotes(("AAA", "10.0", 0.5))]), ("h4.json", 9, [_quotes(("aaa", 10, 0.5), ("AAA", 11, 0.5))])],
+    ]
+    for checkpoint, files in (("a", parts[0]), ("a", parts[1]), ("b", [])):
+        for name, minutes, lines in files:
+            _land(feed, name, minutes, lines)
+        stream = read_feed(spark, feed, streaming=True, max_files_per_trigger=1)
+        tick_history.start_tick_history(spark, stream, out, f"{scratch_dir}/{checkpoint}", available_now=True).awaitTermination()
+    rows = tick_history.read_tick_history(spark, out).collect()
+    assert sorted((r.symbol, r.volume, r.source_file.rsplit("/")[-1]) for r in rows) == [
+        ("AAA", 10.0, "h1.json"), ("AAA", 11.0, "h2.json"), ("aaa", 10.0, "h4.json"),
+    ]
+    # The first quote is stored twice, as its first delivery was read last; reading all again with a new checkpoint stores nothing.
+    assert spark.read.parquet(f"{out}/ticks").count() == 4
+    assert {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"element is not an object"}
