@@ -12,8 +12,9 @@ register can still change.
 Texts that agree in a whole band of registers share a bucket.  There each is
 compared exactly, by the overlap of the multisets, with a few of the others, which
 joins most copies.  If that leaves a bucket in several classes, every text outside
-its largest class is compared with every other text of the bucket, in blocks of
-bounded size.  Large buckets are first dealt out by a second band that texts agree in.
+its largest class is compared with that class and with the others outside it, in
+blocks of bounded size.  Where these are many, they are first dealt out by a second
+band that they agree in.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BAND_ROWS = 4
 TEXT_BITS = 10
 #: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
+#: Bands are taken in turns that end before these; later ones only compare texts that are still apart.
+TURNS = (2, 8, REGISTERS // BAND_ROWS)
 #: A block holds about this many texts, and as many that are compared with them.
 BLOCK = 256
 
@@ -187,22 +190,23 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of each text and a few others of its bucket.
+    """Pairs ``a, b`` of each text and those of a few others of its bucket that are in another component.
 
     In every second band these are texts that most others agree with, else random ones.
     """
     rank = F.when(F.col("start") % 2 == 0, -F.col("company")).otherwise(F.xxhash64("digest", "bucket"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "digest"))
     hubs = members.withColumn("rank", rank).withColumn("place", place).where(F.col("place") <= HUBS)
-    pairs = members.join(hubs.select("bucket", F.col("digest").alias("hub")), "bucket").where("digest <> hub")
+    hubs = hubs.select("bucket", F.col("digest").alias("hub"), F.col("component").alias("joined"))
+    pairs = members.join(hubs, "bucket").where("component <> joined")
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
 def _mixed(members: DataFrame) -> DataFrame:
     """Members of buckets that hold several classes; buckets of the same texts count once.
 
-    Adds the bucket's size ``n``, the number of texts outside its largest class as
-    ``others``, and whether the text is one of these as ``is_other``.
+    Adds the bucket's size ``n``, its largest class as ``most``, the number of texts
+    outside it as ``others``, and whether the text is one of these as ``is_other``.
     """
     classes = members.groupBy("bucket", "start", "component")
     classes = classes.agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("texts"))
@@ -212,7 +216,8 @@ def _mixed(members: DataFrame) -> DataFrame:
     buckets = buckets.where("n > largest.size").groupBy("texts", "n").agg(F.min(F.struct("start", "bucket", "largest")).alias("of"))
     others = F.col("n") - F.col("of.largest.size")
     buckets = buckets.select("of.bucket", "n", others.alias("others"), F.col("of.largest.component").alias("most"))
-    return members.drop("n").join(buckets, "bucket").withColumn("is_other", F.col("component") != F.col("most")).drop("most")
+    members = members.select("bucket", "digest", "start", "component")
+    return members.join(buckets, "bucket").withColumn("is_other", F.col("component") != F.col("most"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -233,15 +238,40 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("bucket", "digest", "component", F.explode(cells).alias("cell")).select("bucket", "digest", "component", "cell.*")
 
 
-def _unsettled(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets that still hold several classes; the texts of large ones dealt out by each later band they agree in."""
+def _with_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Members with the component known so far; a text without links is its own."""
+    if components is None:
+        return members.withColumn("component", F.col("digest"))
     known = components.select(F.col("node").alias("digest"), F.col("component").alias("found"))
-    members = members.where(F.col("n") > HUBS + 1).select("bucket", "digest", "start").join(known, "digest", "left")
-    members = staged(_mixed(members.withColumn("component", F.coalesce("found", "digest")).drop("found")), "mixed")
-    large = members.where(F.col("n") > BLOCK).select("bucket", "digest", "start", "component").join(bands, "digest")
+    return members.join(known, "digest", "left").withColumn("component", F.coalesce("found", "digest")).drop("found")
+
+
+def _against_largest(mixed: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each class that is the largest of a bucket: its texts, and those that met it in any bucket, as ``is_other``."""
+    asked = mixed.where("is_other").select(F.col("most").alias("class"), "digest", "component").distinct()
+    counts = asked.groupBy("class").agg(F.count("*").alias("others"))
+    held = texts.join(counts.select("class"), F.col("component") == F.col("class")).select("class", "digest", "component")
+    sizes = held.groupBy("class").agg(F.count("*").alias("held")).join(counts, "class")
+    rows = asked.withColumn("is_other", F.lit(True)).union(held.withColumn("is_other", F.lit(False)))
+    rows = rows.join(sizes.select("class", (F.col("held") + F.col("others")).alias("n"), "others"), "class")
+    return rows.select(F.xxhash64("class").alias("bucket"), "digest", "component", "is_other", "n", "others")
+
+
+def _unsettled(members: DataFrame, bands: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups of texts to compare, from the buckets that still hold several classes.
+
+    A text outside a bucket's largest class meets that class as a whole, once for
+    all buckets.  With the other texts outside it, it meets in the bucket; if they
+    are many, they are dealt out by each later band that they agree in.
+    """
+    members = _with_components(members.where(F.col("n") > HUBS + 1).select("bucket", "digest", "start"), components)
+    mixed = staged(_mixed(members), "mixed")
+    rest = staged(_mixed(mixed.where("is_other AND others > 1")), "rest")
+    large = rest.where(F.col("n") > BLOCK).select("bucket", "digest", "start", "component").join(bands, "digest")
     dealt = large.select("*", F.posexplode("bands").alias("band", "hash")).where("band > start")
     dealt = dealt.select("digest", "start", "component", F.xxhash64("bucket", "band", "hash").alias("bucket"))
-    return members.where(F.col("n") <= BLOCK).unionByName(_mixed(dealt))
+    found = _against_largest(mixed, _with_components(bands.select("digest"), components))
+    return found.unionByName(rest.where(F.col("n") <= BLOCK).unionByName(_mixed(dealt)).select(*found.columns))
 
 
 def near_duplicate_classes(
@@ -278,17 +308,20 @@ def near_duplicate_classes(
     wanted = keyed.join(company.hint("shuffle_merge"), "digest").dropDuplicates(["digest"])
     sets = staged(wanted.select("digest", "text").mapInPandas(_multisets(words), "digest binary, shingles binary"), "shingles")
 
-    pairs = staged(_first_pairs(members.join(company, "digest")), "pairs")
     left, right = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
-    links = pairs.join(left, "a").join(right, "b").where(_overlap("a_shingles", "b_shingles") >= similarity)
-    components = connected_components(links.select("a", "b"))
+    components = None
+    for start, end in zip((0, *TURNS), TURNS):
+        turn = members.where(F.col("start").between(start, end - 1)).join(company, "digest")
+        pairs = staged(_first_pairs(_with_components(turn, components)), "pairs")
+        links = pairs.join(left, "a").join(right, "b").where(_overlap("a_shingles", "b_shingles") >= similarity).select("a", "b")
+        # Texts of one class stay linked through its smallest member.
+        known = links.limit(0) if components is None else components.toDF("a", "b")
+        components = staged(connected_components(links.union(known)), "components")
 
     blocks = staged(_blocks(_unsettled(members, distinct.select("digest", "bands"), components)), "blocks")
     compared = blocks.join(sets, "digest").groupBy("bucket", "row", "column")
     links = compared.applyInPandas(_matches(similarity), "a binary, b binary")
-    # Texts of one class stay linked through its smallest member.
-    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(links.union(known))
+    components = connected_components(links.union(components.toDF("a", "b")))
 
     named = distinct.select("digest", "first_id").join(components, F.col("digest") == F.col("node"), "left")
     named = staged(named.select("digest", "first_id", F.coalesce("component", "digest").alias("component")), "classes")
