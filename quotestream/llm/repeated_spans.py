@@ -15,6 +15,12 @@ A sparse suffix array finds every repeat of ``length`` bytes exactly:
    never compares known prefixes again.
 5. The common prefixes of neighbours tell which windows around an anchor occur
    again.
+
+Suffixes meet if their first 64 bytes agree.  Where over a thousand do, as with a
+notice that many texts end in, they are split by where the anchor lies in the
+window: then all bytes but a few that equal windows share are known, and only
+suffixes that agree in these meet.  Of suffixes that are equal in one run, one
+goes on.
 """
 
 from __future__ import annotations
@@ -38,6 +44,8 @@ CHUNK_BITS = 18
 #: Suffixes in a run, and suffixes that meet in one merge on average.
 RUN_ROWS = 20_000
 MERGE_ROWS = 5_000
+#: Anchors that occur more often than this are split by offsets, so many at a time.
+FREQUENT, OFFSETS = 1_000, 16
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 
@@ -104,6 +112,12 @@ def _parts(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[pa.RecordBatc
         at = end
 
 
+def _names(grams: pa.ListArray) -> np.ndarray:
+    """Hashes of each text's listed anchors and the text's number."""
+    owner = np.repeat(np.arange(len(grams)), np.diff(grams.offsets.to_numpy()))
+    return mix(grams.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64)
+
+
 def _list_anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,15 +157,50 @@ def _by_bytes(rows: np.ndarray) -> np.ndarray:
     return np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes."""
+    words = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view(np.uint64)
+    return mix(mix(words + np.arange(1, words.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).sum(1))
+
+
+def suffix_keys(
+    heads: np.ndarray, contexts: np.ndarray, least: np.ndarray, most: np.ndarray, frequent: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys of anchors, and which anchor each is for: a head, the bytes around the anchor and its range of offsets.
+
+    A frequent anchor has a key for each stretch of its offsets.  Equal windows at
+    such an offset share most of the bytes that any of these windows hold; their hash
+    is the head, and bytes that none of them holds are zero.
+    """
+    column, end = np.arange(contexts.shape[1]), length - GRAM
+    # Distance from the anchor, and the side.
+    far, ahead = np.where(column < length, column, column - length), column < length
+    rows = np.flatnonzero(~frequent)
+    parts = [(rows, heads[rows], contexts[rows], least[rows], most[rows])]
+    for low in range(0, end + 1, OFFSETS):
+        high = min(low + OFFSETS - 1, end)
+        rows = np.flatnonzero(frequent & (least <= high) & (most >= low))
+        shared = contexts[rows] * np.where(ahead, far < length - high, far < low)
+        held = contexts[rows] * np.where(ahead, far < length - low, far < high)
+        parts.append((rows, _row_hashes(shared) + np.uint64(low), held, np.maximum(least[rows], low), np.minimum(most[rows], high)))
+    owner, heads, contexts, least, most = (np.concatenate(x) for x in zip(*parts, strict=True))
+    head = heads.astype(">u8").view(np.uint8).reshape(-1, 8)
+    return np.hstack([head, contexts, np.stack([least, most], 1).astype(np.uint8)]), owner
+
+
 def _send_runs(length: int, ranges: int):
     def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[dict]:
         keys, k1, k2, position = (np.concatenate(x) for x in zip(*held, strict=True))
         order = _by_bytes(keys)
         keys, k1, k2, position = keys[order], k1[order], k2[order], position[order]
         shared = _shared_prefix(keys)
-        # Copies travel as one suffix with a list of places.
-        new = np.flatnonzero(shared < keys.shape[1])
-        copies = np.diff(np.append(new, len(keys)))
+        # Of equal suffixes one travels, marked as repeated; the windows of the others are known to be.
+        is_new = shared < keys.shape[1]
+        new, rest = np.flatnonzero(is_new), np.flatnonzero(~is_new)
+        repeated = np.diff(np.append(new, len(keys))) > 1
+        if len(rest):
+            start, end = position[rest] - keys[rest, -1], position[rest] - keys[rest, -2] + length
+            yield {"range": int(k1[rest[0]] % ranges), "run": [zstandard.compress(x.tobytes(), 1) for x in (k1[rest], k2[rest], start, end)]}
         shared = np.minimum(shared[new], keys.shape[1] - 1)
         goes = (keys[new, :4].copy().view(">u4").ravel().astype(np.uint64) * np.uint64(ranges)) >> np.uint64(32)
         for to in np.unique(goes):
@@ -159,8 +208,8 @@ def _send_runs(length: int, ranges: int):
             cut = shared[mine].copy()
             cut[0] = 0
             rest = keys[new[mine]][np.arange(keys.shape[1]) >= cut[:, None]]
-            own = slice(new[mine[0]], new[mine[-1]] + copies[mine[-1]])
-            fields = (cut.astype(np.uint16), copies[mine].astype(np.uint32), k1[own], k2[own], position[own], rest)
+            own = new[mine]
+            fields = (cut.astype(np.uint16), repeated[mine], k1[own], k2[own], position[own], rest)
             packed = [zstandard.compress(x.tobytes(), 1) for x in fields]
             yield {"range": int(to), "run": packed}
 
@@ -171,16 +220,15 @@ def _send_runs(length: int, ranges: int):
             for part in _parts(batch):
                 data, bounds = _buffer(part.column("text"))
                 position, gram, text, least, most = anchors(data, bounds, length)
-                wanted = part.column("grams")
-                owner = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy()))
-                known = mix(wanted.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64)
-                keep = np.flatnonzero(np.isin(mix(gram) + text.astype(np.uint64), known))
+                name = mix(gram) + text.astype(np.uint64)
+                keep, often = (np.isin(name, _names(part.column(c))) for c in ("grams", "frequent"))
+                keep = np.flatnonzero(keep)
                 padded = np.pad(data, length) if len(keep) else data
                 for at in range(0, len(keep), RUN_ROWS):
                     some = keep[at : at + RUN_ROWS]
-                    head = gram[some].astype(">u8").view(np.uint8).reshape(-1, 8)
-                    spread = np.stack([least[some], most[some]], 1).astype(np.uint8)
-                    keys = np.hstack([head, _contexts(padded, bounds, position[some], text[some], length), spread])
+                    contexts = _contexts(padded, bounds, position[some], text[some], length)
+                    keys, owner = suffix_keys(gram[some], contexts, least[some], most[some], often[some], length)
+                    some = some[owner]
                     places = position[some] - bounds[text[some]]
                     k1, k2 = (part.column(k).to_numpy()[text[some]] for k in ("k1", "k2"))
                     held.append((keys, k1, k2, places))
@@ -268,7 +316,7 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> tuple[list[tuple[in
     return order, prefixes, merged
 
 
-def repeated_offsets(keys: np.ndarray, prefixes: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
+def repeated_offsets(keys: np.ndarray, prefixes: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray:
     """Which windows around each anchor occur again: a row for each key, a column for each offset.
 
     A window at offset ``o`` is the last ``o`` bytes before the anchor and the
@@ -293,7 +341,7 @@ def repeated_offsets(keys: np.ndarray, prefixes: np.ndarray, copies: np.ndarray,
         same = np.diff(pair[order]) == 0
         again = np.append(False, same) | np.append(same, False)
         found[rows[order], offset] = again
-        found[rows, offset] |= copies[rows] > 1
+        found[rows, offset] |= repeated[rows]
     return found
 
 
@@ -301,33 +349,31 @@ def _merge(length: int):
     width = 8 + length + (length - GRAM) + 2
 
     def run(batch: pd.DataFrame) -> pd.DataFrame:
-        runs, all_copies, places = [], [], []
+        columns, kinds = ["k1", "k2", "start", "end"], (np.uint16, np.bool_, np.int64, np.int64, np.int64, np.uint8)
+        runs, marks, places, spans = [], [], [], []
         for packed in batch["run"]:
-            cut, copies, k1, k2, position, rest = (
-                np.frombuffer(zstandard.decompress(x), kind)
-                for x, kind in zip(packed, (np.uint16, np.uint32, np.int64, np.int64, np.int64, np.uint8), strict=True)
-            )
+            packed = [zstandard.decompress(x) for x in packed]
+            if len(packed) == len(columns):
+                spans.append(pd.DataFrame({c: np.frombuffer(x, np.int64) for c, x in zip(columns, packed)}))
+                continue
+            cut, repeated, k1, k2, position, rest = (np.frombuffer(x, kind) for x, kind in zip(packed, kinds, strict=True))
             ends = np.cumsum(width - cut.astype(np.int64)).tolist()
             data = rest.tobytes()
             runs.append((cut.tolist(), [data[a:b] for a, b in zip([0, *ends], ends)]))
-            all_copies.append(copies)
+            marks.append(repeated)
             places.append((k1, k2, position))
+        if not runs:
+            return pd.concat(spans)
         order, prefixes, merged = merge_runs(runs)
-        starts = np.cumsum([0, *(len(c) for c in all_copies)])
+        starts = np.cumsum([0, *(len(m) for m in marks)])
         row = np.array([starts[r] + p for r, p in order], np.int64)
         keys = np.frombuffer(b"".join(merged), np.uint8).reshape(-1, width)
-        copies = np.concatenate(all_copies).astype(np.int64)
-        found = repeated_offsets(keys, np.array(prefixes, np.int64), copies[row], length)
+        found = repeated_offsets(keys, np.array(prefixes, np.int64), np.concatenate(marks)[row], length)
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         key, first = np.nonzero(edge == 1)
         last = np.nonzero(edge == -1)[1] - 1
-        # One row for each place of each key.
-        begin = (np.cumsum(copies) - copies)[row][key]
-        count = copies[row][key]
-        pick = np.repeat(np.arange(len(key)), count)
-        place = begin[pick] + np.arange(len(pick)) - np.repeat(np.cumsum(count) - count, count)
-        k1, k2, position = (np.concatenate(x)[place] for x in zip(*places, strict=True))
-        return pd.DataFrame({"k1": k1, "k2": k2, "start": position - last[pick], "end": position - first[pick] + length})
+        k1, k2, position = (np.concatenate(x)[row[key]] for x in zip(*places, strict=True))
+        return pd.concat([*spans, pd.DataFrame({"k1": k1, "k2": k2, "start": position - last, "end": position - first + length})])
 
     return run
 
@@ -395,8 +441,9 @@ def remove_repeated_spans(
 
     listed = rows.select("k1", "k2", "text").mapInArrow(_list_anchors(length), "k1 long, k2 long, grams array<long>")
     places = staged(listed, "anchors").select("k1", "k2", F.explode("grams").alias("gram"))
-    again = places.groupBy("gram").count().where("count > 1").select("gram")
-    wanted = places.join(again, "gram").groupBy("k1", "k2").agg(F.collect_set("gram").alias("grams"))
+    again = places.groupBy("gram").count().where("count > 1").select("gram", F.when(F.col("count") > FREQUENT, F.col("gram")).alias("often"))
+    grams = F.collect_set("gram").alias("grams"), F.collect_set("often").alias("frequent")
+    wanted = places.join(again, "gram").groupBy("k1", "k2").agg(*grams)
     wanted = staged(wanted, "repeated_anchors")
     total = wanted.agg(F.sum(F.size("grams"))).first()[0] or 0
     ranges = max(total // MERGE_ROWS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))

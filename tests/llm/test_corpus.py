@@ -45,7 +45,9 @@ def _texts():
     return texts
 
 
-def test_repeated_spans_match_brute_force(spark):
+@pytest.mark.parametrize("frequent", [1000, 2])
+def test_repeated_spans_match_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_spans, "FREQUENT", frequent)
     texts, length = _texts(), 200
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + length] for t in data for i in range(len(t) - length + 1))
@@ -61,6 +63,22 @@ def test_repeated_spans_match_brute_force(spark):
     assert repeated_spans.remove_repeated_spans(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_a_common_notice_does_not_bring_its_texts_together():
+    """Made-up texts that end in the same 150 bytes, which is too short to be removed."""
+    rng = np.random.default_rng(4)
+    notice = rng.integers(97, 122, 150, np.uint8)
+    texts = [np.concatenate([rng.integers(97, 122, 300, np.uint8), notice, rng.integers(97, 122, 60, np.uint8)]) for _ in range(2000)]
+    data, bounds = np.concatenate(texts), np.arange(2001) * 510
+    position, gram, text, least, most = repeated_spans.anchors(data, bounds, 200)
+    _, group, counts = np.unique(gram, return_inverse=True, return_counts=True)
+    often = counts[group] > 100
+    assert often.sum() > 1000
+    contexts = repeated_spans._contexts(np.pad(data, 200), bounds, position, text, 200)
+    keys, owner = repeated_spans.suffix_keys(gram, contexts, least, most, often, 200)
+    _, sizes = np.unique(keys[often[owner], :8], axis=0, return_counts=True)
+    assert sizes.max() < 10
+
+
 def test_cut_characters_do_not_stay(spark):
     docs = _docs(spark, ["é" * 150 + "x", "é" * 150 + "y", "ok"])
     kept = {r.kept_text for r in repeated_spans.remove_repeated_spans(docs).collect()}
