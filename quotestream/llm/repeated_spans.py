@@ -176,7 +176,8 @@ def suffix_keys(
     # Distance from the anchor, and the side.
     far, ahead = np.where(column < length, column, column - length), column < length
     rows = np.flatnonzero(~frequent)
-    parts = [(rows, heads[rows], contexts[rows], least[rows], most[rows])]
+    # Anchors are the lowest hashes around; hashed again, they fill all ranges alike.
+    parts = [(rows, mix(heads[rows]), contexts[rows], least[rows], most[rows])]
     for low in range(0, end + 1, OFFSETS):
         high = min(low + OFFSETS - 1, end)
         rows = np.flatnonzero(frequent & (least <= high) & (most >= low))

@@ -77,6 +77,9 @@ def test_a_common_notice_does_not_bring_its_texts_together():
     keys, owner = repeated_spans.suffix_keys(gram, contexts, least, most, often, 200)
     _, sizes = np.unique(keys[often[owner], :8], axis=0, return_counts=True)
     assert sizes.max() < 10
+    # Keys are dealt to merges by their first bytes.
+    by_range = np.bincount(keys[:, 0] // 32, minlength=8)
+    assert by_range.max() < 2 * by_range.mean()
 
 
 def test_cut_characters_do_not_stay(spark):
