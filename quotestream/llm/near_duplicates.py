@@ -38,7 +38,7 @@ TEXT_BITS = 10
 #: A bucket first compares each member with this many of its members, which joins most copies.
 HUBS = 4
 #: Bands are taken in turns that end before these; later ones only compare texts that are still apart.
-TURNS = (2, 8, REGISTERS // BAND_ROWS)
+TURNS = (2, REGISTERS // BAND_ROWS)
 #: A block holds about this many texts, and as many that are compared with them.
 BLOCK = 256
 
