@@ -1,8 +1,10 @@
 """Document fingerprints from the words that follow common words.
 
 Wherever one of a few very common words stands, it and the next one to three
-words that are not common make a signature; longer runs without a common word
-go on in chains of four.  A change touches only the chains around it.  A
+words that are not common make a chain; longer runs without a common word go on
+in chains of up to four.  Each chain is a signature, and so are its first two
+words, which still match where a text is cut off or changed within a chain.  The
+rule is the same for texts of every length.  A
 fingerprint is the sorted set of a text's signature hashes.  Sets are compared by
 Jaccard similarity, which can never exceed the ratio of their sizes: pairs of too
 different a size are not compared.
@@ -22,9 +24,8 @@ el y los se del por las con no una para su es al lo
 """.split()
 _ANY = "(?:" + "|".join(dict.fromkeys(COMMON_WORDS)) + ")"
 _OTHER = f"(?: (?!{_ANY} )[^ ]+)"
-_CHAIN = f"(?: {_ANY}{_OTHER}{{1,3}}|{_OTHER}{{4}})(?= )"
-#: Texts with fewer characters have too few chains to compare.
-SHORT = 160
+#: A text that ends in common words has the last one as a chain, so every text with words has a signature.
+_CHAIN = f"(?: {_ANY}{_OTHER}{{1,3}}|{_OTHER}{{1,4}}| {_ANY}(?= $))(?= )"
 
 
 def _spaced(text: Column) -> Column:
@@ -33,30 +34,15 @@ def _spaced(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
-def _has_chains(spaced: Column) -> Column:
-    return (F.length(spaced) >= SHORT) & F.regexp_like(spaced, F.lit(_CHAIN))
-
-
-def _hashes(signatures: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.transform(signatures, lambda s: F.shiftrightunsigned(F.xxhash64(s), 24))))
-
-
-def _single_words(spaced: Column) -> Column:
-    return F.regexp_extract_all(spaced, F.lit(" [^ ]+"), F.lit(0))
-
-
-def _fingerprint(spaced: Column) -> Column:
-    chains = F.regexp_extract_all(spaced, F.lit(_CHAIN), F.lit(0))
-    return _hashes(F.when(_has_chains(spaced), chains).otherwise(_single_words(spaced)))
-
-
 def fingerprint(text: Column) -> Column:
     """Sorted 40-bit hashes of a text's signatures.
 
-    Short texts and those without any take their single words, and null and
-    empty texts an empty set.  Equal texts have equal fingerprints.
+    Null texts and those without letters or digits have an empty set.  Equal texts
+    have equal fingerprints.
     """
-    return _fingerprint(_spaced(text))
+    chains = F.regexp_extract_all(_spaced(text), F.lit(_CHAIN), F.lit(0))
+    signatures = F.flatten(F.transform(chains, lambda c: F.array(c, F.substring_index(c, " ", 3))))
+    return F.array_sort(F.array_distinct(F.transform(signatures, lambda s: F.shiftrightunsigned(F.xxhash64(s), 24))))
 
 
 def fingerprint_text(found: Column) -> Column:
@@ -81,34 +67,23 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, an edited version and another text, and compare the first with both.
 
-    Takes ``doc_id, text, edited, other``; null texts count as empty.  If only one
-    of two texts has chains, both are compared by their single words.
+    Takes ``doc_id, text, edited, other``; null texts count as empty.
     """
     versions = ("text", "edited", "other")
-    spaced = docs.select(
+    found = docs.select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        *[_spaced(F.col(c)).alias(c) for c in versions],
+        *[fingerprint(F.col(c)).alias(c) for c in versions],
     )
-    found = spaced.select(
-        "*",
-        *[_fingerprint(F.col(c)).alias(f"f_{c}") for c in versions],
-        *[_has_chains(F.col(c)).alias(f"c_{c}") for c in versions],
-    )
-
-    def near(other: str) -> Column:
-        by_words = likeness(*[_hashes(_single_words(F.col(c))) for c in ("text", other)])
-        return F.when(F.col("c_text") != F.col(f"c_{other}"), by_words).otherwise(likeness(F.col("f_text"), F.col(f"f_{other}")))
-
     return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint_text(F.col("f_text")).alias("fingerprint"),
-        fingerprint_text(F.col("f_edited")).alias("edited_fingerprint"),
-        near("edited").alias("near_edited"),
-        near("other").alias("near_next"),
+        fingerprint_text(F.col("text")).alias("fingerprint"),
+        fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("text"), F.col("other")).alias("near_next"),
     )
 
 
