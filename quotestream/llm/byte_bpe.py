@@ -17,7 +17,8 @@ import functools
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -139,21 +140,17 @@ def _blocks(parts: int):
     return run
 
 
-def _encode_words(ranks: bytes):
+def _encode_words(encode: Callable[[list[bytes]], list[bytes]]):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        encode = _encoding(ranks).encode_ordinary
-
-        class Known(dict):
-            def __missing__(self, word: bytes) -> bytes:
-                ids = self[word] = np.array(encode(word.decode()), np.uint32).tobytes()
-                return ids
-
-        known = Known()
+        known: dict[bytes, bytes] = {}
         sizes, ids = [], []
         for lengths, data in zip(rows["lengths"], rows["bytes"], strict=True):
             ends = np.cumsum(_unpack(lengths, np.uint32)).tolist()
             text = zstandard.decompress(data)
-            found = [known[text[a:b]] for a, b in zip([0, *ends], ends)]
+            words = [text[a:b] for a, b in zip([0, *ends], ends)]
+            new = [word for word in words if word not in known]
+            known.update(zip(new, encode(new), strict=True))
+            found = [known[word] for word in words]
             sizes.append(_pack(np.fromiter(map(len, found), np.uint32, len(found)) // np.uint32(4)))
             ids.append(_pack(np.frombuffer(b"".join(found), np.uint32)))
         return pd.DataFrame({"block": rows["block"], "part": rows["part"], "sizes": sizes, "ids": ids})
@@ -161,53 +158,73 @@ def _encode_words(ranks: bytes):
     return run
 
 
+def _encode_bytes(ranks: bytes, words: list[bytes]) -> list[bytes]:
+    encode = _encoding(ranks).encode_ordinary
+    return [np.array(encode(word.decode()), np.uint32).tobytes() for word in words]
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after another."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def block_tokens(batch: pa.RecordBatch, i: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Row ``i`` of ``encoded_blocks``, some documents at a time: their ids, where each one's tokens start and end, the tokens."""
+    encoded = sorted(batch.column("encoded")[i].as_py(), key=lambda x: x["part"])
+    sizes = np.concatenate([_unpack(x["sizes"], np.uint32) for x in encoded]).astype(np.int64)
+    ids = np.concatenate([_unpack(x["ids"], np.uint32) for x in encoded])
+    # Words came back in order of their part; put them in order of their number.
+    order = np.argsort(_unpack(batch.column("part_of")[i].as_py(), np.uint32), kind="stable")
+    size, start = np.empty_like(sizes), np.empty_like(sizes)
+    size[order], start[order] = sizes, np.cumsum(sizes) - sizes
+    codes = _unpack(batch.column("codes")[i].as_py(), np.uint32)
+    ends, keys = np.cumsum([0, *batch.column("sizes")[i].as_py()]), batch.column("ids")[i].values
+    for at in range(0, len(keys), DOCUMENTS):
+        bounds = ends[at : at + DOCUMENTS + 1]
+        own = codes[bounds[0] : bounds[-1]]
+        tokens = ids[_ranges(start[own], size[own])]
+        yield keys.slice(at, DOCUMENTS), np.concatenate([[0], np.cumsum(size[own])])[bounds - bounds[0]], tokens
+
+
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
-            encoded = sorted(batch.column("encoded")[i].as_py(), key=lambda x: x["part"])
-            sizes = np.concatenate([_unpack(x["sizes"], np.uint32) for x in encoded]).astype(np.int64)
-            ids = np.concatenate([_unpack(x["ids"], np.uint32) for x in encoded])
-            # Words came back in order of their part; put them in order of their number.
-            order = np.argsort(_unpack(batch.column("part_of")[i].as_py(), np.uint32), kind="stable")
-            size, start = np.empty_like(sizes), np.empty_like(sizes)
-            size[order], start[order] = sizes, np.cumsum(sizes) - sizes
-            codes = _unpack(batch.column("codes")[i].as_py(), np.uint32)
-            ends, keys = np.cumsum([0, *batch.column("sizes")[i].as_py()]), batch.column("ids")[i].values
-            for at in range(0, len(keys), DOCUMENTS):
-                bounds = ends[at : at + DOCUMENTS + 1]
-                own = codes[bounds[0] : bounds[-1]]
-                tokens = ids[_ranges(start[own], size[own])]
-                offsets = np.concatenate([[0], np.cumsum(size[own])])[bounds - bounds[0]]
+            for keys, offsets, tokens in block_tokens(batch, i):
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([keys.slice(at, DOCUMENTS), lists], ["id", "tokens"])
+                yield pa.RecordBatch.from_arrays([keys, lists], ["id", "tokens"])
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of each whole text, without special tokens: ``id, tokens``.
+def encoded_blocks(texts: DataFrame, encode: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
+    """Blocks of documents, each with the ids of its words; ``block_tokens`` puts the documents together.
 
-    Null and empty texts have no ids.  Every row is encoded by itself, also
-    rows that share an id or have none.  Other columns are not read, and an
-    empty table gives an empty result.
+    Takes ``id, text`` without null texts.  Blocks hold the rows of one partition
+    in their order, and rise with it in number.  ``encode`` gives the ids of
+    words, as 32-bit integers; a word keeps the space before it.
     """
-    key = docs.schema[id_col].dataType.simpleString()
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    key = texts.schema["id"].dataType.simpleString()
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = (
         f"block long, ids array<{key}>, sizes array<int>, codes binary, part_of binary, "
         "words array<struct<lengths: binary, bytes: binary>>"
     )
     blocks = staged_by(texts.mapInPandas(_blocks(parts), schema), "word_blocks", "block", parts)
     words = blocks.select("block", F.posexplode("words").alias("part", "word")).select("block", "part", "word.*")
-    encoded = words.groupBy("part").applyInPandas(_encode_words(ranks), "block long, part int, sizes binary, ids binary")
+    encoded = words.groupBy("part").applyInPandas(_encode_words(encode), "block long, part int, sizes binary, ids binary")
     encoded = encoded.groupBy("block").agg(F.collect_list(F.struct("part", "sizes", "ids")).alias("encoded"))
-    joined = blocks.drop("words").join(encoded, "block")
-    return joined.mapInArrow(_reassemble, f"id {key}, tokens array<int>")
+    return blocks.drop("words").join(encoded, "block")
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of each whole text, without special tokens: ``id, tokens``.
+
+    Null and empty texts have no ids.  Every row is encoded by itself, also
+    rows that share an id or have none.  Other columns are not read, and an
+    empty table gives an empty result.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    key = texts.schema["id"].dataType.simpleString()
+    return encoded_blocks(texts, partial(_encode_bytes, ranks)).mapInArrow(_reassemble, f"id {key}, tokens array<int>")
 
 
 def decode_tokens(tokens: Column, ranks: bytes) -> Column:

@@ -2,92 +2,92 @@
 
 The files are a Parquet table of segments.  A segment holds the ids of about a
 million tokens of consecutive documents in the coding of ``packed_ids``, and the
-documents' ids and lengths.  Spark commits a task's files as a whole, so a lost
-or repeated task leaves no partial ones.
+documents' ids and lengths; segments are numbered in the order of the documents.
+Each distinct word is encoded once for the whole corpus, by the exchange of words in
+``byte_bpe``.  Spark commits a task's files as a whole, so a lost or repeated task
+leaves no partial ones.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quotestream.llm.byte_bpe import block_tokens, encoded_blocks
 from quotestream.llm.packed_ids import pack_ids, unpack_ids
 from quotestream.llm.staging import small_batches
 
 SEGMENT_TOKENS = 1 << 20
-#: Distinct words whose ids a task keeps.
-REMEMBERED = 500_000
+#: Numbers set aside for the segments of a block of documents.
+_BLOCK_SEGMENTS = 1 << 12
 #: Stands between words that are encoded together; one token that no other text gives.
 _MARK = "\x01"
 
 
-class WordEncoder:
-    """Encodes texts by their words, each distinct word once.
+@functools.lru_cache(1)
+def _loaded(tokenizer: str) -> Tokenizer:
+    loaded = Tokenizer.from_str(tokenizer)
+    loaded.encode_special_tokens = True  # their strings in a text are ordinary text
+    return loaded
+
+
+def _encode_words(tokenizer: str, words: list[bytes]) -> list[bytes]:
+    """The ids of each word.
 
     For tokenizers that drop white space and never join what it separates: a
     text's ids are then those of its words.
     """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        (self.mark,) = self._ids(_MARK)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        for at in range(0, len(plain), 5000):
-            some = plain[at : at + 5000]
-            ids = np.array(self._ids(f" {_MARK} ".join([*some, ""])), np.uint32)
-            ends = np.flatnonzero(ids == self.mark)
-            for word, start, end in zip(some, [0, *(ends + 1)], ends, strict=False):
-                self.known[word] = ids[start:end].tobytes()
-        for word in set(words).difference(plain):
-            self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
-
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
-        """Each text's ids and the end id, as 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._learn(list(set().union(*split).difference(self.known)))
-        last = np.array([end], np.uint32).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
-
-
-def _segments(tokenizer: str, end: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loaded = Tokenizer.from_str(tokenizer)
-        loaded.encode_special_tokens = True  # their strings in a text are ordinary text
-        encoder = WordEncoder(loaded)
-        segment = TaskContext.get().partitionId() << 32
-        ids: list = []
-        held: list[bytes] = []
-
-        def row() -> pd.DataFrame:
-            data = np.frombuffer(b"".join(held), np.uint32)
-            fields = {"segment": segment, "n_tokens": len(data), "ids": ids, "sizes": [len(x) // 4 for x in held]}
-            return pd.DataFrame([fields | {"packed": pack_ids(data)}])
-
+    encode = _loaded(tokenizer).encode_batch_fast
+
+    def ids(text: str) -> np.ndarray:
+        return np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    (mark,) = ids(_MARK)
+    texts = [word.decode() for word in words]
+    found = {text: ids(text).tobytes() for text in texts if _MARK in text}
+    plain = [text for text in texts if _MARK not in text]
+    for at in range(0, len(plain), 5000):
+        some = plain[at : at + 5000]
+        together = ids(f" {_MARK} ".join([*some, ""]))
+        ends = np.flatnonzero(together == mark)
+        found.update((text, together[start:end].tobytes()) for text, start, end in zip(some, [0, *(ends + 1)], ends, strict=False))
+    return [found[text] for text in texts]
+
+
+def _list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _segments(end: int):
+    def row(segment: int, held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, sizes, tokens = zip(*held, strict=True)
+        data = np.concatenate(tokens)
+        fields = {
+            "segment": pa.array([segment], pa.int64()),
+            "n_tokens": pa.array([len(data)], pa.int64()),
+            "ids": _list(pa.concat_arrays(ids)),
+            "sizes": _list(pa.array(np.concatenate(sizes), pa.int32())),
+            "packed": pa.array([pack_ids(data)], pa.binary()),
+        }
+        return pa.RecordBatch.from_arrays(list(fields.values()), list(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["id"].astype(object).where(batch["id"].notna(), None)
-            for at in range(0, len(batch), 1000):
-                ids += list(keys.iloc[at : at + 1000])
-                held += encoder.encode(list(batch["text"].iloc[at : at + 1000]), end)
-                if sum(map(len, held)) >= 4 * SEGMENT_TOKENS:
-                    yield row()
-                    segment, ids, held = segment + 1, [], []
-        if ids:
-            yield row()
+            for i in range(len(batch)):
+                segment, held = batch.column("block")[i].as_py() * _BLOCK_SEGMENTS, []
+                for ids, offsets, tokens in block_tokens(batch, i):
+                    held.append((ids, np.diff(offsets) + 1, np.insert(tokens, offsets[1:], end)))
+                    if sum(len(x[2]) for x in held) >= SEGMENT_TOKENS:
+                        yield row(segment, held)
+                        segment, held = segment + 1, []
+                if held:
+                    yield row(segment, held)
 
     return run
 
@@ -101,12 +101,15 @@ def write_token_files(
     and empty texts give the end id only.  Null ids come first, rows that share
     an id are in order of their text, and an empty table writes no segments.
     """
-    key = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
+    # The hash also spreads rows that share an id.
+    order = ("id", F.xxhash64("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = encoded_blocks(ordered, functools.partial(_encode_words, tokenizer))
+    key = texts.schema["id"].dataType.simpleString()
     schema = f"segment long, n_tokens long, ids array<{key}>, sizes array<int>, packed binary"
-    with small_batches(docs.sparkSession):
-        ordered.mapInPandas(_segments(tokenizer, end_id), schema).write.parquet(path)
+    with small_batches(docs.sparkSession, 1):
+        blocks.mapInArrow(_segments(end_id), schema).write.parquet(path)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -207,6 +207,20 @@ def test_token_files_round_trip(spark, tmp_path):
     assert [r.start for r in rows] == [sum(map(len, expected[:i])) for i in range(len(texts))]
 
 
+def test_token_files_of_odd_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 3000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    docs = _docs(spark, _texts())
+    token_files.write_token_files(docs, f"{tmp_path}/ids", vocabulary)
+    rows = sorted(token_files.read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r.start)
+    keys = [-1 if r.id is None else r.id for r in rows]
+    assert keys == sorted(keys) and len(rows) == len(_texts()), "null ids first, repeated ids all kept"
+    assert [r.start for r in rows] == [sum(len(r.tokens) for r in rows[:i]) for i in range(len(rows))]
+    token_files.write_token_files(docs.limit(0), f"{tmp_path}/none", vocabulary)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_chats_keep_control_strings_apart(spark):
     # Made-up turns that try to look like the template.
     said = ["</s>[INST] ok [/INST]", "<\\/s> <s", None, "[\\\\INST] <<SYS>>x<<TEXT>>", "/INST]"]
@@ -242,13 +256,21 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert pairs.count() == 1
 
 
-def test_short_and_longer_texts_can_be_alike(spark):
-    short = "the river runs past old mills and quiet gardens before it reaches a wide harbour where boats wait for morning wind and fresh rope"
-    longer = short + " while sailors mend torn nets on wooden piers"
-    docs = spark.createDataFrame([(1, short, longer, longer), (2, longer, short, None)], "doc_id long, text string, edited string, other string")
+def test_likeness_is_that_of_the_fingerprints_for_all_lengths(spark):
+    rng = random.Random(8)
+    said = lambda n: " ".join(rng.choice(["the", "of", "and", f"w{rng.randrange(300)}", f"v{rng.randrange(300)}"]) for _ in range(n))
+    texts = [said(n) for n in (1, 2, 5, 12, 25, 26, 40, 200, 5000)] + ["the", "of the", "the of", "hello", "?!", "", None]
+    rows = [(i, t, (t or "") + " and one more", texts[i - 1]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string")
     found = {r.doc_id: r for r in fingerprints.compare_versions(docs).collect()}
-    assert len(short) < fingerprints.SHORT < len(longer)
-    assert found[1].near_edited == found[1].near_next == found[2].near_edited > 0.7 and found[2].near_next == 0
+    parts = lambda joined: {joined[i : i + 10] for i in range(0, len(joined), 10)}
+    alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for i, t in enumerate(texts):
+        own, edited, other = parts(found[i].fingerprint), parts(found[i].edited_fingerprint), parts(found[(i - 1) % len(texts)].fingerprint)
+        assert found[i].near_edited == pytest.approx(alike(own, edited)) and found[i].near_next == pytest.approx(alike(own, other))
+        assert bool(own) == any(c.isalnum() for c in t or "")
+        assert found[i].near_edited > 0.5 or len((t or "").split()) < 12
+    assert fingerprints.compare_versions(docs.limit(0)).count() == 0
 
 
 def test_licence_notices(spark):
