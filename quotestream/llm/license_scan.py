@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,60 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
     ("All-rights-reserved", "All rights reserved."),
+    (
+        "GPL-2.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any "
+        "later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any "
+        "later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+#: Licences that source files name in a tag of their own, ``SPDX-License-Identifier``.
+TAGGED = "MIT Apache-2.0 BSD-2-Clause BSD-3-Clause ISC 0BSD Unlicense MPL-2.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0".split()
+#: The same for licences whose tag also says whether later versions may be used.
+TAGGED_BY_VERSION = "GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0".split()
 #: Texts with more matching word pairs are searched in parts of this many.
 PART_HITS = 500
 
@@ -69,6 +122,12 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(kept, r"[\s\p{Z}]+"), lambda word: word != "")
 
 
+def notices() -> list[tuple[str, str]]:
+    """All licence names with their notices, tags included."""
+    tags = [(name, name) for name in TAGGED] + [(name, name + end) for name in TAGGED_BY_VERSION for end in ("", "-only", "-or-later")]
+    return [*TEMPLATES, *((name, f"SPDX-License-Identifier: {tag}") for name, tag in tags)]
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -84,7 +143,9 @@ def _anchor_pattern(anchors: set[str]) -> str:
     """A pattern for raw lower-case texts that finds at least the places where one of the pairs stands."""
     other = r"[^\p{L}\p{N}]"
     spelled = [f"{other}++".join(f"{other}*+".join(c for c in word if c.isalnum()) for word in pair.split(" ")) for pair in sorted(anchors)]
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(spelled)})"
+    # By first letter, so that most words are passed over after a few comparisons.
+    branches = [f"{first}(?:{'|'.join(s[1:] for s in same)})" for first, same in groupby(spelled, lambda s: s[0])]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(branches)})"
 
 
 def _runs(hits: Column, notice: Column, at_least: float) -> Column:
@@ -136,18 +197,18 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty result.
     """
     spark = docs.sparkSession
-    listed = spark.createDataFrame([(n, t) for n, t in TEMPLATES], "licence string, notice string")
+    listed = spark.createDataFrame(notices(), "licence string, notice string")
     found = [(r.licence, [" ".join(p) for p in pairwise(r.words)]) for r in listed.select("licence", plain_words(F.col("notice")).alias("words")).collect()]
     known = sorted({p for _, pairs in found for p in pairs})
     number = {p: i + 1 for i, p in enumerate(known)}
-    notices, anchors = [], set()
+    templates, anchors = [], set()
     for i, (licence, pairs) in enumerate(found):
         least = math.ceil(len(pairs) * at_least / (2 - at_least) - 1e-9)
         most = math.floor(len(pairs) * (2 - at_least) / at_least + 1e-9)
         anchors.update(_anchors(pairs, least))
         values = {"number": i, "licence": licence, "size": len(pairs), "least": least, "most": most}
         numbers = F.array(*[F.lit(number[p]) for p in sorted(set(pairs))])
-        notices.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()], numbers.alias("pairs")))
+        templates.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()], numbers.alias("pairs")))
     longest = max(math.floor(len(pairs) * (2 - at_least) / at_least + 1e-9) for _, pairs in found)
 
     # Few texts hold an anchor; only these are cut into words.
@@ -178,7 +239,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ),
     )
     parts = hits.where(F.size("hits") > 0).select("id", F.explode(part).alias("part")).select("id", "part.*")
-    runs = F.flatten(F.transform(F.array(*notices), lambda notice: _runs(F.col("hits"), notice, at_least)))
+    runs = F.flatten(F.transform(F.array(*templates), lambda notice: _runs(F.col("hits"), notice, at_least)))
     runs = parts.select("id", "first", "next", runs.alias("runs"))
     kept = F.filter("runs", lambda r: (-r["start"] >= F.col("first")) & (-r["start"] < F.col("next")) & ~_outdone(r, F.col("runs")))
     return runs.select("id", F.explode(kept).alias("run")).select("id", "run.line", "run.licence", "run.score")

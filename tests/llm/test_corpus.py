@@ -301,6 +301,15 @@ def test_licence_notices_with_any_white_space(spark):
     assert {(r.id, r.licence) for r in license_scan.scan_licences(docs).collect()} == {(i, "MIT") for i in range(3)}
 
 
+def test_every_standard_notice_is_found_under_its_own_name(spark):
+    listed = license_scan.notices()
+    texts = [f"Some words before it.\n{textwrap.fill(text, 60, initial_indent=' * ', subsequent_indent=' * ')}\nint main;" for _, text in listed]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (None, texts[0])], "doc_id long, text string")
+    found = [(r.id, r.line, r.licence) for r in license_scan.scan_licences(docs).collect()]
+    assert Counter(found) == {(i, 2, name): 1 for i, (name, _) in enumerate(listed)} | {(None, 2, listed[0][0]): 2}
+    assert license_scan.scan_licences(docs.limit(0)).count() == 0
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 64))
