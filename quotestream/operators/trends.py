@@ -1,4 +1,4 @@
-"""Exponential moving averages over histories in which one symbol may hold most of the bars."""
+"""Moving averages over histories in which one symbol may hold most of the bars, and a trading rule that follows them."""
 
 from __future__ import annotations
 
@@ -59,3 +59,32 @@ def exponential_averages(bars: DataFrame, lengths: Sequence[int] = (12, 26)) ->
     )
     joined = rows.join(ends, ["symbol", "stretch"], "left")
     return joined.select("symbol", "ts", "close", *[averages[n](F.coalesce(f"before_{n}", "opening")).alias(f"ema_{n}") for n in lengths])
+
+
+def average_trades(bars: DataFrame, length: int = 20, stretch: int = 20_000) -> DataFrame:
+    """Every trade of a rule that holds a symbol while its close is above the mean of its last ``length`` closes.
+
+    Gives ``symbol, buy_ts, buy_price, sell_ts, sell_price, profit``; what is still
+    held at the end has no sale.  Bars are cut into stretches, each with the few
+    bars before it that its first averages need.  A purchase without a sale in its
+    stretch is sold at the first turn of a later one.  ``bars`` has one row per
+    symbol and ``ts``.
+    """
+    if not 0 < length < stretch:
+        raise ValueError("length must be positive and shorter than a stretch")
+    rows = _numbered(bars).withColumn("own", F.floor(F.col("n") / stretch))
+    needed_next = F.col("n") % stretch >= stretch - length
+    stretches = F.when(needed_next, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
+    rows = rows.withColumn("stretch", F.explode(stretches))
+    order = Window.partitionBy("symbol", "stretch").orderBy("n")
+    last = order.rowsBetween(1 - length, 0)
+    rows = rows.withColumn("above", (F.count("*").over(last) == length) & (F.col("close") * length > F.sum("close").over(last)))
+    rows = rows.withColumn("held", F.coalesce(F.lag("above").over(order), F.lit(False)))
+    turns = rows.where("stretch = own AND above <> held").select("symbol", "stretch", "n", "above", F.struct("ts", "close").alias("bar"))
+    # Purchases and sales take turns, so the next turn after a purchase is its sale.
+    firsts = turns.groupBy("symbol", "stretch").agg(F.min_by("bar", "n").alias("first"))
+    later = F.lead("first").over(Window.partitionBy("symbol").orderBy("stretch")).alias("later")
+    paired = turns.withColumn("next", F.lead("bar").over(order)).join(firsts.select("symbol", "stretch", later), ["symbol", "stretch"])
+    trades = paired.where("above").select("symbol", F.col("bar").alias("buy"), F.coalesce("next", "later").alias("sell"))
+    prices = [F.col(f"{side}.{c}").alias(f"{side}_{name}") for side in ("buy", "sell") for c, name in (("ts", "ts"), ("close", "price"))]
+    return trades.select("symbol", *prices, (F.col("sell.close") - F.col("buy.close")).alias("profit"))

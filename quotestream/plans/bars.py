@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.operators import bars, trends
+from quotestream.operators import bars, correlations, trends
 from quotestream.session import run_dir
 from quotestream.sinks.files import write_by_day
 from quotestream.sources.tables import read_quote_ticks
@@ -49,6 +49,16 @@ def exponential_moving_average(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.exponential_averages(_bars(spark, tables_dir))
 
 
+def moving_average_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade, with its profit, of holding each symbol while it is above the mean of its last 20 bars."""
+    return trends.average_trades(_bars(spark, tables_dir))
+
+
+def price_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely every two symbols move together from day to day, to find pairs to trade and to spread risk."""
+    return correlations.price_correlations(daily_candles(spark, tables_dir))
+
+
 def filled_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A candle per symbol and minute in which the market traded, quiet ones with the last price."""
     return bars.filled_candles(_bars(spark, tables_dir))

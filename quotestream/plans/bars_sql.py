@@ -38,3 +38,27 @@ FILLED_CANDLES_SQL = f"""
     FROM (SELECT g.*, c.slot_start AS latest, c.slot_start < g.slot_start AS quiet
           FROM grid AS g ASOF JOIN candles AS c ON g.symbol = c.symbol AND g.slot_start >= c.slot_start) AS g
     JOIN candles AS c ON c.symbol = g.symbol AND c.slot_start = g.latest"""
+
+MOVING_AVERAGE_BACKTEST_SQL = f"""
+    WITH bars AS (
+        SELECT symbol, ts, close, count(*) OVER last = 20 AND close * 20 > sum(close) OVER last AS above
+        FROM ({CLEAN_TICK_HISTORY_SQL})
+        WINDOW last AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+    turns AS (
+        SELECT * FROM bars QUALIFY above <> coalesce(lag(above) OVER (PARTITION BY symbol ORDER BY ts), false)),
+    trades AS (
+        SELECT symbol, above, ts AS buy_ts, close AS buy_price, lead(ts) OVER w AS sell_ts, lead(close) OVER w AS sell_price
+        FROM turns WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+    SELECT symbol, buy_ts, buy_price, sell_ts, sell_price, sell_price - buy_price AS profit FROM trades WHERE above"""
+
+# Every pair of symbols on every day, where the job multiplies matrices.
+PRICE_CORRELATIONS_SQL = f"""
+    WITH closes AS (
+        SELECT symbol, day, CAST(close AS DOUBLE) AS close,
+               CAST(lag(close) OVER (PARTITION BY symbol ORDER BY day) AS DOUBLE) AS before
+        FROM ({DAILY_CANDLES_SQL})),
+    returns AS (SELECT symbol, day, close / before - 1 AS change FROM closes WHERE before <> 0)
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+           CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+    FROM returns AS a JOIN returns AS b ON a.day = b.day AND a.symbol < b.symbol
+    GROUP BY ALL HAVING count(*) >= 3"""

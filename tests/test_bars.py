@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.operators import trends
+from quotestream.operators import correlations, trends
 from quotestream.operators.bars import clean_bars
 from quotestream.plans import bars, bars_sql
 from quotestream.sources.tables import read_quote_ticks
@@ -19,6 +21,8 @@ CASES = [
     ("daily_candles", bars_sql.DAILY_CANDLES_SQL),
     ("best_intraday_trade", bars_sql.BEST_INTRADAY_TRADE_SQL),
     ("filled_candles", bars_sql.FILLED_CANDLES_SQL),
+    ("moving_average_backtest", bars_sql.MOVING_AVERAGE_BACKTEST_SQL),
+    ("price_correlations", bars_sql.PRICE_CORRELATIONS_SQL),
 ]
 
 
@@ -61,6 +65,34 @@ def test_exponential_averages_equal_a_sequential_loop(spark, data_dir, lengths):
     assert trends.exponential_averages(sound.limit(0)).count() == 0
 
 
+def test_trades_do_not_depend_on_stretches(spark, data_dir):
+    sound = clean_bars(read_quote_ticks(spark, f"{data_dir}/odd"))
+    whole = trends.average_trades(sound, 5).collect()
+    assert len(whole) > 100
+    for stretch in (6, 50):
+        assert Counter(trends.average_trades(sound, 5, stretch).collect()) == Counter(whole)
+    assert trends.average_trades(sound.limit(0)).count() == 0
+
+
+def test_correlations_across_tiles_and_of_constant_returns(spark, monkeypatch):
+    start = date(2025, 6, 1)
+    closes = {
+        "A": [1, 2, 4, 8, 16],  # always doubles
+        "B": [10, 11, 10, 12, 9],
+        "C": [20, 22, 20, 24, 18],  # moves as B does
+        "D": [5, 0, 7, 7, 8],
+        "é": [3, 2, 3, 2.5, 3],
+    }
+    rows = [(s, start + timedelta(i), Decimal(str(c))) for s, own in closes.items() for i, c in enumerate(own)]
+    candles = spark.createDataFrame(rows, "symbol string, day date, close decimal(18,4)")
+    whole = {(r.symbol_a, r.symbol_b): (r.n_days, r.correlation) for r in correlations.price_correlations(candles).collect()}
+    assert len(whole) == 10 and whole["B", "C"] == (4, pytest.approx(1)) and whole["A", "B"] == (4, None) and whole["B", "D"][0] == 3
+    monkeypatch.setattr(correlations, "TILE", 2)
+    tiled = {(r.symbol_a, r.symbol_b): (r.n_days, r.correlation) for r in correlations.price_correlations(candles).collect()}
+    assert tiled == {pair: (n, c if c is None else pytest.approx(c)) for pair, (n, c) in whole.items()}
+    assert correlations.price_correlations(candles.limit(0)).count() == 0
+
+
 def test_volume_quantiles_stay_within_their_error(spark, data_dir, scratch_dir):
     tables, volumes = f"{data_dir}/odd", defaultdict(list)
     for r in clean_bars(read_quote_ticks(spark, tables)).select("symbol", F.to_date("ts").alias("day"), "volume").collect():
