@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.operators.aggregates import bar_change_column, gain_loss_totals
@@ -85,3 +85,26 @@ def rsi_out_of_range(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> DataFra
         "n_loss",
     )
     return both.where((F.col("rsi_reference") < 0) | (F.col("rsi_reference") > 100))
+
+
+def _at_least(a: Column, b: Column) -> Column:
+    """Whether ``a >= b`` for totals of decimal prices, as exact decimals wherever they fit."""
+    exact = [c.try_cast("decimal(28,8)") for c in (a, b)]
+    return F.coalesce(exact[0] >= exact[1], a >= b)
+
+
+def rsi_alerts(totals: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Windows in which a symbol becomes overbought (RSI 70 or more), oversold (30 or less) or normal again.
+
+    Takes ``window_start, window_end, symbol, gain, loss`` of windows that follow
+    those of the ``alerts`` given so far; the last one of a symbol tells its state.
+    Symbols start as normal, and a window without a change of price leaves a state as it was.
+    """
+    gain, loss = F.col("gain"), F.col("loss")
+    # An RSI of 70 means that gains are to losses as 7 to 3.
+    state = F.when(_at_least(gain * 3, loss * 7), "overbought").when(_at_least(loss * 3, gain * 7), "oversold").otherwise("normal")
+    states = totals.where(gain + loss > 0).withColumns({"state": state, "rsi": bounded_rsi_value(gain, loss)})
+    known = alerts.groupBy("symbol").agg(F.max_by("state", "window_start").alias("known"))
+    before = F.lag("state").over(Window.partitionBy("symbol").orderBy("window_start"))
+    states = states.join(known, "symbol", "left").withColumn("previous_state", F.coalesce(before, "known", F.lit("normal")))
+    return states.where("state <> previous_state").select("window_start", "window_end", "symbol", "previous_state", "state", "rsi")

@@ -35,6 +35,7 @@ from quotestream.functions.text import profit_message, volume_message
 from quotestream.operators import aggregates, indicators, ranking
 from quotestream.operators.windows import flatten_window
 from quotestream.schema import DEFAULT_WINDOW, MEASURES, Windowing
+from quotestream.session import make_folder
 from quotestream.sinks.files import write_report, write_results
 from quotestream.sources.decode import decode_quotes, decode_volume
 from quotestream.sources.files import read_feed
@@ -45,6 +46,7 @@ BATCH_INTERVAL = "60 seconds"
 ARRIVAL_LATENESS = "120 seconds"
 
 SUMMARY_COLUMNS = ["window_start", "window_end", "symbol", "n_ticks", "sma", "avg_open", "total_volume", "gain", "loss"]
+ALERT_SCHEMA = "window_start timestamp, window_end timestamp, symbol string, previous_state string, state string, rsi double, batch_id long"
 SESSION_COLUMNS = ["symbol", "session_start", "session_end", "n_ticks", "low", "high", "total_volume"]
 
 
@@ -81,6 +83,11 @@ def rsi_bounded_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness
     return indicators.rsi(_arrival_ticks(lines, lateness), w, mode="bounded")
 
 
+def rsi_alerts_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
+    """Gains and losses per window and symbol; the writer compares each symbol with its last alert."""
+    return aggregates.gain_loss_totals(_arrival_ticks(lines, lateness), w, two_sided=False)
+
+
 def top_volume_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
     ticks = decode_volume(lines.withWatermark("arrival_ts", lateness))
     best = ranking.top_volume(ticks, w)
@@ -131,13 +138,19 @@ def window_writer(
     ``kind`` is a measure column (``sma``, ``rsi``) for ``(symbol,value)``
     lines, ``report`` for the one-line ``message`` of each window, or
     ``table`` for Parquet only, and ``ranked`` for Parquet with each symbol's
-    ``rank`` by total volume.  A window closes whole in one micro-batch.  Every write replaces exactly the windows the
+    ``rank`` by total volume, and ``alerts`` for Parquet with changes of state.  A window closes whole in one micro-batch.  Every write replaces exactly the windows the
     micro-batch holds, so replays after a failure or a restart are idempotent.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if kind == "ranked":
             batch = ranking.rank_symbols(batch, "total_volume")
+        if kind == "alerts":
+            spark = batch.sparkSession
+            make_folder(spark, output_dir)
+            # A repeated micro-batch must not see its own alerts.
+            given = spark.read.schema(ALERT_SCHEMA).parquet(output_dir).where(F.col("batch_id") < batch_id)
+            batch = indicators.rsi_alerts(flatten_window(batch), given)
         if kind in TABLE_KINDS:
             _table_output(batch, output_dir, columns, batch_id)
             return
@@ -157,12 +170,13 @@ def window_writer(
 
 _WINDOW = ["window_start", "window_end"]
 #: Kinds of output that are Parquet tables only.
-TABLE_KINDS = ("table", "ranked")
+TABLE_KINDS = ("table", "ranked", "alerts")
 JOBS: dict[str, tuple[Callable[..., DataFrame], str, list[str]]] = {
     "moving_average": (moving_average_stream, "sma", [*_WINDOW, "symbol", "sma"]),
     "max_profit": (max_profit_stream, "report", [*_WINDOW, "symbol", "profit"]),
     "rsi": (rsi_stream, "rsi", [*_WINDOW, "symbol", "rsi"]),
     "rsi_bounded": (rsi_bounded_stream, "rsi", [*_WINDOW, "symbol", "rsi"]),
+    "rsi_alerts": (rsi_alerts_stream, "alerts", [*_WINDOW, "symbol", "previous_state", "state", "rsi"]),
     "top_volume": (top_volume_stream, "report", [*_WINDOW, "symbol", "total_volume"]),
     "rank_by_volume": (rank_by_volume_stream, "ranked", [*_WINDOW, "symbol", "total_volume", "rank"]),
     "trading_sessions": (trading_sessions_stream, "table", SESSION_COLUMNS),
