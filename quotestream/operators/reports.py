@@ -12,7 +12,7 @@ from quotestream.schema import DEFAULT_WINDOW, Windowing
 
 def profit_report(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> DataFrame:
     """One message per window naming the most profitable symbol, or saying none was."""
-    return max_profit(ticks, w).select("window", profit_message(F.col("symbol"), F.col("profit")).alias("message"))
+    return max_profit(ticks, w).select("window", profit_message(F.col("symbol"), F.col("profit"), w.length).alias("message"))
 
 
 def volume_report(ticks: DataFrame, w: Windowing = DEFAULT_WINDOW) -> DataFrame:

@@ -72,7 +72,7 @@ def moving_average_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, laten
 
 def max_profit_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
     best = ranking.max_profit(_arrival_ticks(lines, lateness), w)
-    return best.withColumn("message", profit_message(F.col("symbol"), F.col("profit")))
+    return best.withColumn("message", profit_message(F.col("symbol"), F.col("profit"), w.length))
 
 
 def rsi_stream(lines: DataFrame, w: Windowing = DEFAULT_WINDOW, lateness: str = ARRIVAL_LATENESS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotestream.operators import aggregates, reports
 from quotestream.plans import backfill, timer
-from quotestream.schema import FEED_LINE_SCHEMA
+from quotestream.schema import FEED_LINE_SCHEMA, Windowing
 from quotestream.sinks.files import read_text_by_window, write_by_day, write_report, write_results
 
 BASE = datetime(2025, 6, 12, 14, 0, tzinfo=timezone.utc)
@@ -34,6 +34,8 @@ def test_profit_and_volume_messages(spark):
     profit = {r.window.start.replace(tzinfo=timezone.utc): r.message for r in reports.profit_report(ticks).collect()}
     assert profit[_at(-5)] == "Stock: -> AAA , Profit: -> 2.5"
     assert profit[_at(5)] == "No profitable stock found during last 10 minutes"
+    short = {r.message for r in reports.profit_report(ticks, Windowing("4 minutes", "2 minutes")).collect()}
+    assert short == {"Stock: -> AAA , Profit: -> 2.5", "No profitable stock found during last 4 minutes"}
     volume = {r.window.start.replace(tzinfo=timezone.utc): r.message for r in reports.volume_report(ticks).collect()}
     assert volume[_at(-5)] == "Stock: -> AAA , Highest Trading Volume: -> 1.2E7"
     assert volume[_at(5)] == "Stock: -> CCC , Highest Trading Volume: -> 5.0"
