@@ -20,6 +20,8 @@ BLOCK = 1024
 PERCENTILES = (50, 75, 90, 95, 98, 100)
 _MAGIC = b"PFR1"
 _EXCEPTION_BYTES = 6
+#: Widths that need no work on single bits.
+_WHOLE = {8: "u1", 16: "<u2", 32: "<u4"}
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
@@ -44,8 +46,11 @@ def pack_ids(ids: np.ndarray) -> bytes:
     packed: list[bytes] = [b""] * blocks
     for w in np.unique(width):
         own = np.flatnonzero(width == w)
-        low = (values[own][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
-        rows = np.packbits(low.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
+        if w in _WHOLE:
+            rows = values[own].astype(_WHOLE[w]).view(np.uint8)
+        else:
+            low = (values[own][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
+            rows = np.packbits(low.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
         for block, row in zip(own, rows, strict=True):
             large = np.flatnonzero(bits[block] > w)
             upper = values[block, large].astype(np.uint64) >> np.uint64(w)
@@ -72,6 +77,9 @@ def unpack_ids(data: bytes, first: int = 0, last: int | None = None) -> np.ndarr
         own = np.flatnonzero(width[first:last] == w) + first
         size = int(w) * (BLOCK // 8)
         rows = np.stack([np.frombuffer(data, np.uint8, size, at + starts[b]) for b in own])
+        if w in _WHOLE:
+            out[own - first] = rows.view(_WHOLE[w])
+            continue
         bits = np.unpackbits(rows, axis=1, bitorder="little").reshape(len(own), BLOCK, int(w))
         # Whole bytes of each value's bits, then the bytes as one integer.
         octets = np.zeros((len(own), BLOCK, 4), np.uint8)

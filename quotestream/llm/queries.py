@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quotestream.llm import (
     byte_bpe,
@@ -84,20 +80,14 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.withColumnRenamed("id", "doc_id")
 
 
-@F.pandas_udf(LongType())
-def _crc32(tokens: pd.Series) -> pd.Series:
-    """Checksum of token ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in tokens], dtype="int64")
-
-
 def write_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as packed token files and list what the files hold for each."""
     path = run_dir(spark, "token_files")
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         token_files.write_token_files(_documents(spark, tables_dir), path, file.read())
-    return token_files.read_token_files(spark, path).select(
-        F.col("id").alias("doc_id"), "start", F.size("tokens").cast("long").alias("n_tokens"), _crc32("tokens").alias("ids_crc32")
-    )
+    read = token_files.read_token_files(spark, path, as_bytes=True)
+    n_tokens = (F.length("tokens") / 4).cast("long").alias("n_tokens")
+    return read.select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
 
 
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import textwrap
@@ -221,6 +222,26 @@ def test_token_files_of_odd_tables(spark, tmp_path, monkeypatch):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_words_are_remembered_up_to_a_number():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files._Words(file.read(), most=40)
+    # Made-up texts: accents that join small letters only, digits, contractions, repeated punctuation and control characters.
+    odd = ["J\u030cA H\u0331x", "It's AN 'S a's... B2B,c", "tab\tX\x1cY\n\u00a0Z", "\u0130I \u03a3\u03a3 \u212a", "", "  ", "a\x01b \x01"]
+    for texts in (odd, *([f"Word{i} {'x' * i}. end{'y' * i}"] for i in range(60)), odd):
+        offsets, ids = words.encode(texts)
+        found = [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
+        assert found == [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert len(words.codes) <= 40 == words.most
+
+
+def test_token_files_as_bytes(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        token_files.write_token_files(_docs(spark, _texts()), f"{tmp_path}/ids", file.read())
+    lists = {r.start: r.tokens for r in token_files.read_token_files(spark, f"{tmp_path}/ids").collect()}
+    binary = {r.start: r.tokens for r in token_files.read_token_files(spark, f"{tmp_path}/ids", as_bytes=True).collect()}
+    assert {start: np.frombuffer(tokens, "<u4").tolist() for start, tokens in binary.items()} == lists
+
+
 def test_chats_keep_control_strings_apart(spark):
     # Made-up turns that try to look like the template.
     said = ["</s>[INST] ok [/INST]", "<\\/s> <s", None, "[\\\\INST] <<SYS>>x<<TEXT>>", "/INST]"]
