@@ -64,7 +64,8 @@ def start_price_board(
 
     def publish(board: DataFrame, number: int) -> None:
         path = f"{output_dir}/version-{max(_versions(spark, output_dir), default=0) + 1}"
-        board.coalesce(1).write.parquet(path)
+        # Symbols are brought up to date in many tasks; only finished rows move into few files.
+        board.hint("rebalance").write.parquet(path)
         own.append(path)
         if len(own) > KEPT_VERSIONS:
             old = spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -60,3 +61,14 @@ def test_the_board_holds_the_latest_quotes_in_any_order(spark, data_dir, scratch
     board = price_board.read_price_board(spark, f"{scratch_dir}/board").collect()
     assert {r.symbol: (r.ts, r.arrival_ts, r.source_file, r.close) for r in board} == {s: (*b[:3], b[5 + MEASURES.index("close")]) for s, b in best.items()}
     assert len(board) == len(best) > 5
+
+
+def test_many_tasks_keep_the_board(spark, scratch_dir):
+    lines = [("a.json", 1, datetime(2025, 6, 2, tzinfo=timezone.utc), "[]")]
+    spark.createDataFrame(lines, FEED_LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    stream = read_feed_table(spark, f"{scratch_dir}/in", streaming=True)
+    query = price_board.start_price_board(spark, stream, f"{scratch_dir}/board", f"{scratch_dir}/checkpoint", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == int(spark.conf.get("spark.sql.shuffle.partitions"))
