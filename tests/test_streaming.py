@@ -215,9 +215,11 @@ def test_streams_write_what_the_batch_operators_give(spark, scratch_dir, analyti
     out, table = f"{scratch_dir}/out", None if kind in jobs.TABLE_KINDS else f"{scratch_dir}/table"
     jobs.start_job(spark, analytic, feed, out, f"{scratch_dir}/ck", available_now=True, table_dir=table).awaitTermination()
     ticks = decode_quotes(read_feed(spark, feed))
+    no_alerts = spark.createDataFrame([], "window_start timestamp, symbol string, state string")
     batch = {
         "max_profit": lambda: ranking.max_profit(ticks),
         "rsi": lambda: indicators.rsi(ticks, mode="reference"),
+        "rsi_alerts": lambda: indicators.rsi_alerts(flatten_window(aggregates.gain_loss_totals(ticks, two_sided=False)), no_alerts),
         "rsi_bounded": lambda: indicators.rsi(ticks, mode="bounded"),
         "trading_sessions": lambda: aggregates.trading_sessions(ticks),
         "window_summary": lambda: aggregates.symbol_window_summary(ticks),
