@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -165,3 +166,18 @@ def test_stored_feed_volume_and_quarantine(spark, data_dir):
         expected_bad += 1 if n_bad == -1 else n_bad
     assert decode.quarantine(lines).count() == expected_bad
     assert decode.quarantine(lines).where(F.col("reason").isNull()).count() == 0
+
+
+def test_an_element_is_read_in_one_go(spark):
+    decoded = decode.decode_quotes(_lines(spark, DIRTY_LINES), clock="event")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the whole element, and once for its symbol, whose JSON type matters.
+    read = {re.sub(r"#\d+", "", column) for column in re.findall(r"try_variant_get\(([^,]+),", plan)}
+    assert read == {"e", "obj.symbol"}
+
+
+def test_odd_prices_are_read_by_value(spark):
+    # Made-up prices: white space of all kinds around a number, and JSON values that are no numbers.
+    prices = ['"\\t1.5\\u000b"', '"\\f1.5\\r"', '"1.5\\u00a0"', '"1.5\\u0001"', "true", "[1.5]", '{"open": 1.5}', '"1e400"']
+    lines = _lines(spark, ["[" + ", ".join(_q(open_=p) for p in prices) + "]"])
+    assert [r.open for r in decode.decode_elements(lines).orderBy("element_no").collect()] == [1.5, 1.5, *[None] * 6]
